@@ -1,0 +1,71 @@
+"""A small L-BFGS driver for models whose loss and gradient are one distributed pass.
+
+The parameters are a short vector held on the driver; every call of ``fg`` is one Spark
+aggregation over the training rows, so one iteration costs one or two passes and no rows
+ever leave the executors.  Method: Nocedal and Wright, *Numerical Optimization*, ch. 7.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+import numpy as np
+
+
+def lbfgs(
+    fg: Callable[[np.ndarray], tuple[float, np.ndarray]],
+    x0: np.ndarray,
+    max_iter: int = 100,
+    memory: int = 10,
+    tol: float = 1e-10,
+) -> np.ndarray:
+    """Minimise a smooth function with backtracking (Armijo) line search; returns the last point."""
+    x = np.asarray(x0, dtype=float).copy()
+    f, g = fg(x)
+    s_hist: list[np.ndarray] = []
+    y_hist: list[np.ndarray] = []
+    for _ in range(max_iter):
+        q = g.copy()
+        coefs = []
+        for s, y in reversed(list(zip(s_hist, y_hist))):
+            rho = 1.0 / float(y @ s)
+            a = rho * float(s @ q)
+            q -= a * y
+            coefs.append((rho, a, s, y))
+        if s_hist:
+            gamma = float(s_hist[-1] @ y_hist[-1]) / float(y_hist[-1] @ y_hist[-1])
+        else:
+            gamma = 1.0 / max(float(np.linalg.norm(g)), 1e-12)
+        r = gamma * q
+        for rho, a, s, y in reversed(coefs):
+            b = rho * float(y @ r)
+            r += s * (a - b)
+        d = -r
+        slope = float(g @ d)
+        if slope >= 0:
+            d, slope = -g, -float(g @ g)
+            s_hist.clear()
+            y_hist.clear()
+        if slope == 0:
+            break
+        t = 1.0
+        while True:
+            xn = x + t * d
+            fn, gn = fg(xn)
+            if np.isfinite(fn) and fn <= f + 1e-4 * t * slope:
+                break
+            t *= 0.5
+            if t < 1e-12:
+                return x
+        s, y = xn - x, gn - g
+        if float(s @ y) > 1e-12 * float(y @ y):
+            s_hist.append(s)
+            y_hist.append(y)
+            if len(s_hist) > memory:
+                s_hist.pop(0)
+                y_hist.pop(0)
+        done = abs(f - fn) <= tol * max(1.0, abs(f))
+        x, f, g = xn, fn, gn
+        if done:
+            break
+    return x
