@@ -43,9 +43,10 @@ class Prepared:
 
 def prepare(spark: SparkSession, folder: str, with_pca: bool = False) -> Prepared:
     """Clean, fit dictionaries on all cleaned rows, assemble, scale (and optionally fit PCA)."""
-    rows = cut_lineage(cleaned(spark, folder))
+    rows = cut_lineage(cleaned(spark, folder), "cleaned")
     dictionary = fit_dictionaries(rows, CATEGORICAL_FIELDS)
-    assembled = cut_lineage(assemble_associations(rows, dictionary))
+    # Several fits read the vectors: keep them on the executors (recomputable if one is lost).
+    assembled = assemble_associations(rows, dictionary).persist()
     minmax = fit_minmax(assembled, "features", 11)
     scaled = minmax.transform(assembled, "features", "scaled")
     pca = fit_pca(scaled, "scaled", 11, 11) if with_pca else None

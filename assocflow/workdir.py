@@ -38,10 +38,16 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/assocflow/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder so retries and reuse start from it."""
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def cut_lineage(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Materialise ``df`` as a parquet table in the shared folder and continue from it.
+
+    Later jobs, retries after a lost executor and repeated reads all start from the written
+    table instead of recomputing the plan that produced it.
+    """
+    spark = df.sparkSession
+    path = new_folder(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def store(df: DataFrame, purpose: str, path: str | None = None) -> DataFrame:
