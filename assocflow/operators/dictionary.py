@@ -39,8 +39,16 @@ def value_counts(df: DataFrame, fields: list[str]) -> DataFrame:
     )
 
 
-def rank_codes(counts: DataFrame) -> DataFrame:
-    """Add ``code`` to a (field, value, count) table: the 0-based frequency rank within the field."""
+def rank_codes(counts: DataFrame, small: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Add ``code`` to a (field, value, count) table: the 0-based frequency rank within the field.
+
+    Up to ``small`` entries in all, one sorted window per field is cheapest; beyond that the
+    ranks come from range partitions and their offsets, so no task sees a whole field.
+    """
+    counts = cut_lineage(counts, "value-counts")
+    if counts.limit(small + 1).count() <= small:
+        order = Window.partitionBy("field").orderBy(F.col("count").desc(), F.col("value"))
+        return counts.select("field", "value", "count", (F.row_number().over(order) - 1).cast("double").alias("code"))
     ordered = counts.repartitionByRange("field", F.col("count").desc(), "value").sortWithinPartitions(
         "field", F.col("count").desc(), "value"
     )
@@ -52,7 +60,7 @@ def rank_codes(counts: DataFrame) -> DataFrame:
         F.monotonically_increasing_id().alias("_pos"),
     )
     # Freeze partition numbers and positions: every later read sees the same numbering.
-    tagged = cut_lineage(tagged)
+    tagged = cut_lineage(tagged, "ranked-values")
     sizes = tagged.groupBy("field", "_part").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first")
     )
@@ -72,9 +80,9 @@ def rank_codes(counts: DataFrame) -> DataFrame:
     )
 
 
-def fit_dictionaries(df: DataFrame, fields: list[str]) -> DataFrame:
+def fit_dictionaries(df: DataFrame, fields: list[str], small: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """(field, value, count, code) for every field: all dictionaries fitted in one pass."""
-    return rank_codes(value_counts(df, fields))
+    return rank_codes(value_counts(df, fields), small)
 
 
 @dataclass
@@ -105,14 +113,30 @@ def encode(
     """
     sizes = dictionary_sizes(dictionary)
     out = df
+    small, budget = [], limit
+    for f in sorted(fields, key=lambda name: sizes.entries.get(name, 0)):
+        if sizes.entries.get(f, 0) <= budget:
+            small.append(f)
+            budget -= sizes.entries.get(f, 0)
+    if small:
+        # One broadcast of the small dictionaries, keyed by (field, value) and shared by every
+        # field's lookup: the identical build side is exchanged once and reused.
+        shared = F.broadcast(
+            dictionary.filter(F.col("field").isin(small)).select(
+                F.col("field").alias("_f"), F.col("value").alias("_v"), F.col("code").alias("_c")
+            )
+        )
     for f in fields:
         n = sizes.entries.get(f, 0)
         entries = dictionary.filter(F.col("field") == f)
         code_col = f"{f}{suffix}"
         value = F.col(f"`{f}`").cast("string")
-        if n <= limit:
-            lookup = F.broadcast(entries.select(F.col("value").alias("_v"), F.col("code").alias(code_col)))
-            out = out.join(lookup, value.eqNullSafe(F.col("_v")) & value.isNotNull(), "left").drop("_v")
+        if f in small:
+            out = (
+                out.join(shared, (F.lit(f) == F.col("_f")) & (value == F.col("_v")), "left")
+                .withColumnRenamed("_c", code_col)
+                .drop("_f", "_v")
+            )
         else:
             threshold = max(1, -(-sizes.rows[f] // limit))
             hot = F.broadcast(

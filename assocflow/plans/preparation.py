@@ -12,7 +12,6 @@ from assocflow.operators.dictionary import fit_dictionaries
 from assocflow.operators.features import MinMaxModel, PCAModel, assemble_associations, fit_minmax, fit_pca
 from assocflow.schema import CATEGORICAL_FIELDS, LABEL, ROW_ID
 from assocflow.sources.tables import read_table
-from assocflow.workdir import cut_lineage
 
 
 def associations(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,7 +42,9 @@ class Prepared:
 
 def prepare(spark: SparkSession, folder: str, with_pca: bool = False) -> Prepared:
     """Clean, fit dictionaries on all cleaned rows, assemble, scale (and optionally fit PCA)."""
-    rows = cut_lineage(cleaned(spark, folder), "cleaned")
+    # The cleaned rows feed the dictionary fit and the encoding: computed once, kept on the
+    # executors (the cleaning is deterministic, so a lost block is simply recomputed).
+    rows = cleaned(spark, folder).persist()
     dictionary = fit_dictionaries(rows, CATEGORICAL_FIELDS)
     # Several fits read the vectors: keep them on the executors (recomputable if one is lost).
     assembled = assemble_associations(rows, dictionary).persist()

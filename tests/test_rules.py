@@ -70,11 +70,13 @@ def test_dictionary_order_and_ties(spark):
     assert d == {"c": 0.0, "B": 1.0, "a": 2.0, "b": 3.0}
 
 
-def test_dictionary_across_many_partitions(spark):
+@pytest.mark.parametrize("small", [10, 1_000_000])
+def test_dictionary_across_many_partitions(spark, small):
     # Made-up identifiers: counts 1..5 over many values, spread over many partitions.
-    rows = [(f"id{i:05d}", ) for i in range(3000) for _ in range(1 + i % 5)]
+    rows = [(f"id{i:05d}", ) for i in range(3000) for _ in range(1 + i % 5)] + [(f"x{i}", ) for i in range(7)]
     df = spark.createDataFrame(rows, "f string").repartition(13)
-    got = sorted((r["code"], r["value"]) for r in fit_dictionaries(df, ["f"]).collect())
+    d = fit_dictionaries(df.filter(F.col("f").startswith("id")), ["f"], small=small)
+    got = sorted((r["code"], r["value"]) for r in d.collect())
     want = sorted(((-(1 + i % 5), f"id{i:05d}") for i in range(3000)))
     assert [v for _, v in got] == [v for _, v in want]
     assert [c for c, _ in got] == [float(i) for i in range(3000)]
@@ -104,3 +106,12 @@ def test_cleaning_keeps_smallest_id_and_nan_groups(spark):
     df = spark.createDataFrame(rows, schema)
     got = sorted((r["row_id"], r["disease_trait"]) for r in clean_associations(df).collect())
     assert got == [(3, "Trait"), (4, "trait ")]
+
+
+def test_range_ranked_dictionaries_of_several_fields(spark):
+    # Made-up values: two fields whose dictionaries share partitions after range partitioning.
+    rows = [(f"a{i % 400:03d}", f"b{(i * 7) % 250:03d}") for i in range(2000)]
+    df = spark.createDataFrame(rows, "f string, g string").repartition(9)
+    got = {(r["field"], r["value"]): r["code"] for r in fit_dictionaries(df, ["f", "g"], small=5).collect()}
+    want = {(r["field"], r["value"]): r["code"] for r in fit_dictionaries(df, ["f", "g"]).collect()}
+    assert got == want and len(got) == 650
