@@ -23,18 +23,18 @@ from assocflow.operators.joins import lookup_join
 from assocflow.operators.split import split_column, three_way_column
 from assocflow.operators.svc import fit_one_vs_rest_svc
 from assocflow.operators.svr import LinearSVRModel, fit_linear_svr
-from assocflow.plans.preparation import features_and_label, prepare
+from assocflow.plans.preparation import Prepared, features_and_label, prepare
 from assocflow.schema import CLASSIFICATION_POSITIONS, REGRESSION_POSITIONS, REGRESSION_TARGET, ROW_ID
 from assocflow.workdir import cut_lineage
 
 TREE_MAX_DEPTH = 30  # the deepest tree MLlib grows
-FOREST_MAX_DEPTH = 12
+FOREST_MAX_DEPTH = 10
 CLASSIFIER_MAX_DEPTH = 12
 
 
-def regression_rows(spark: SparkSession, folder: str) -> DataFrame:
+def regression_rows(spark: SparkSession, folder: str, prepared: Prepared | None = None) -> DataFrame:
     """row_id, x (nine scaled values), y (the effect size) and split, materialised once."""
-    scaled = prepare(spark, folder).scaled
+    scaled = (prepared or prepare(spark, folder)).scaled
     rows = scaled.select(
         ROW_ID,
         F.array(*[F.col("scaled").getItem(i) for i in REGRESSION_POSITIONS]).alias("x"),
