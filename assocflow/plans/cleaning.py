@@ -12,6 +12,7 @@ from assocflow.operators import profile
 from assocflow.operators.clean import clean_associations, distinct_rows, drop_incomplete, select_fields, strict_clean
 from assocflow.operators.split import split_class_report, split_column, subsample, three_way_column
 from assocflow.plans.preparation import associations, cleaned
+from assocflow.reporting import report
 from assocflow.schema import LABEL, ROW_ID, SELECTED_FIELDS
 from assocflow.workdir import store
 
@@ -186,15 +187,10 @@ def association_cleaning_job(spark: SparkSession, folder: str, output: str | Non
     after = profile.missing_profile(drop_incomplete(selected)).first()
     rows = store(clean_associations(raw), "cleaned", output)
     counts = profile.row_counts(selected, rows).first()
-    _log(spark, f"cleaning counts {counts.asDict()}; missing before {before.asDict()}; after {after.asDict()}")
+    report(f"cleaning counts {counts.asDict()}; missing before {before.asDict()}; after {after.asDict()}")
     return rows
 
 
-def _log(spark: SparkSession, message: str) -> None:
-    jvm = spark.sparkContext._jvm
-    jvm.org.apache.log4j.LogManager.getLogger("assocflow").info(message)
-
-
 def row_count_job(spark: SparkSession, folder: str) -> DataFrame:
     """Raw, complete and distinct row counts of the cleaning job."""
     raw = associations(spark, folder)

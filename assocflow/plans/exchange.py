@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from assocflow.plans.cleaning import _log
+from assocflow.reporting import report
 from assocflow.plans.featurization import association_components_job
 from assocflow.plans.preparation import associations, cleaned
 from assocflow.schema import ASSOCIATIONS_SCHEMA, CLEANED_SCHEMA, COMPONENTS_SCHEMA
@@ -25,7 +25,7 @@ def association_csv_ingest_job(spark: SparkSession, folder: str, csv_folder: str
     result = read_csv_folder(spark, source, ASSOCIATIONS_SCHEMA)
     quarantine = new_folder(spark, "quarantine")
     result.quarantine.write.parquet(quarantine)
-    _log(spark, f"csv ingest: read {result.rows_read}, rejected {result.rows_rejected}, quarantine at {quarantine}")
+    report(f"csv ingest: read {result.rows_read}, rejected {result.rows_rejected}, quarantine at {quarantine}")
     return store(result.data, "ingested")
 
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from assocflow.operators import profile
+from assocflow.operators.clean import drop_incomplete, select_fields
 from assocflow.operators.diagnostics import pairwise_density
 from assocflow.operators.dictionary import encode, fit_dictionaries
 from assocflow.operators.features import (
@@ -26,7 +28,9 @@ from assocflow.operators.features import (
 from assocflow.operators.split import split_column
 from assocflow.plans.cleaning import CLEANED_ROWS_SQL
 from assocflow.plans.preparation import Prepared, cleaned, features_and_label, prepare
-from assocflow.schema import CATEGORICAL_FIELDS, LABEL, NUMERIC_FIELDS, ROW_ID
+from assocflow.reporting import report
+from assocflow.schema import CATEGORICAL_FIELDS, COMPONENTS_SCHEMA, LABEL, NUMERIC_FIELDS, ROW_ID
+from assocflow.sources.csv_files import read_csv_folder, write_csv_folder
 from assocflow.sources.tables import read_table
 from assocflow.workdir import cut_lineage, new_folder
 
@@ -261,25 +265,19 @@ def association_components_job(spark: SparkSession, folder: str, output: str | N
     Missing profiles, the class report, explained variance and the 95% component count are
     computed and logged on the way, as the preparation report.
     """
-    from assocflow.plans.cleaning import _log
-    from assocflow.operators import profile
-    from assocflow.operators.clean import drop_incomplete, select_fields
-    from assocflow.sources.csv_files import read_csv_folder, write_csv_folder
-    from assocflow.schema import COMPONENTS_SCHEMA
-
     raw = read_table(spark, folder, "associations")
     selected = select_fields(raw)
-    _log(spark, f"missing before {profile.missing_profile(selected).first().asDict()}")
-    _log(spark, f"missing after {profile.missing_profile(drop_incomplete(selected)).first().asDict()}")
+    report(f"missing before {profile.missing_profile(selected).first().asDict()}")
+    report(f"missing after {profile.missing_profile(drop_incomplete(selected)).first().asDict()}")
     prepared = prepare(spark, folder, with_pca=True)
-    _log(spark, f"classes {profile.class_cardinality(prepared.cleaned).first()['classes']}")
+    report(f"classes {profile.class_cardinality(prepared.cleaned).first()['classes']}")
     ratios = prepared.pca.explained_ratios()
     running, needed = 0.0, None
     for i, r in enumerate(ratios, start=1):
         running += r
         if needed is None and running >= 0.95:
             needed = i
-    _log(spark, f"explained variance {ratios}; components for 95%: {needed}")
+    report(f"explained variance {ratios}; components for 95%: {needed}")
     target = output or new_folder(spark, "components")
     write_csv_folder(prepared.components(), target)
     return read_csv_folder(spark, target, COMPONENTS_SCHEMA).data
