@@ -8,10 +8,7 @@ from assocflow.schema import SELECTED_FIELDS
 
 
 def _same_rows(got, want):
-    def norm(row):
-        return tuple(None if v == "" else v for v in row)
-
-    assert sorted(map(norm, got), key=repr) == sorted(map(norm, want), key=repr)
+    assert sorted(map(tuple, got), key=repr) == sorted(map(tuple, want), key=repr)
 
 
 def test_ingest_returns_the_export_unchanged(spark, sf001):

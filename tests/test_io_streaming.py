@@ -29,7 +29,7 @@ def test_csv_round_trip_keeps_awkward_values(spark):
     for r in rows:
         g = got[r[0]]
         assert g[1] == r[1] and g[2] == r[2]
-        assert g[3] == r[3] or (r[3] == "" and g[3] is None)
+        assert g[3] == r[3]
 
 
 def test_csv_quarantines_malformed_rows(spark):
