@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from assocflow.functions.missing import missing_counts, missing_flags
 from assocflow.operators.clean import complete
 from assocflow.schema import KEY, LABEL, SELECTED_FIELDS
+from assocflow.workdir import cut_lineage
 
 _NUMERIC_TYPES = (
     T.ByteType,
@@ -112,12 +113,12 @@ def class_cardinality(df: DataFrame, label: str = LABEL) -> DataFrame:
 def class_share(df: DataFrame, label: str = LABEL) -> DataFrame:
     """Rows per label and their percentage of all rows, unrounded.
 
-    The total is a scalar subquery evaluated once, so no join with a one-row table is needed.
+    The per-label counts are computed once and written (one row per label); the total is a
+    scalar subquery over that small table, so the input is scanned and shuffled only once.
     """
-    total = df.select(F.count(F.lit(1))).scalar()
-    return class_counts(df, label).select(
-        label, "count", (F.col("count") / total * F.lit(100)).alias("percentage")
-    )
+    counts = cut_lineage(class_counts(df, label), "class-counts")
+    total = counts.select(F.sum("count")).scalar()
+    return counts.select(label, "count", (F.col("count") / total * F.lit(100)).alias("percentage"))
 
 
 def eligible_traits(df: DataFrame, min_rows: int = 6, label: str = LABEL) -> DataFrame:
