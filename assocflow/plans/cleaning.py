@@ -214,7 +214,9 @@ def class_share_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def trait_share_report_job(spark: SparkSession, folder: str) -> DataFrame:
     """The class-imbalance report: trait counts and percentages over the cleaned rows."""
-    return profile.class_share(cleaned(spark, folder))
+    shares = profile.class_share(cleaned(spark, folder))
+    report(f"trait share report: {shares.count()} classes")
+    return shares
 
 
 def eligible_traits_job(spark: SparkSession, folder: str, min_rows: int = 6) -> DataFrame:

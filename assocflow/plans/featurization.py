@@ -270,7 +270,8 @@ def association_components_job(spark: SparkSession, folder: str, output: str | N
     report(f"missing before {profile.missing_profile(selected).first().asDict()}")
     report(f"missing after {profile.missing_profile(drop_incomplete(selected)).first().asDict()}")
     prepared = prepare(spark, folder, with_pca=True)
-    report(f"classes {profile.class_cardinality(prepared.cleaned).first()['classes']}")
+    shares = profile.class_share(prepared.cleaned)
+    report(f"class report: {shares.count()} classes, largest {shares.orderBy(F.desc('count')).first().asDict()}")
     ratios = prepared.pca.explained_ratios()
     running, needed = 0.0, None
     for i, r in enumerate(ratios, start=1):

@@ -24,6 +24,7 @@ from assocflow.operators.split import split_column, three_way_column
 from assocflow.operators.svc import fit_one_vs_rest_svc
 from assocflow.operators.svr import LinearSVRModel, fit_linear_svr
 from assocflow.plans.preparation import Prepared, features_and_label, prepare
+from assocflow.reporting import report
 from assocflow.schema import CLASSIFICATION_POSITIONS, REGRESSION_POSITIONS, REGRESSION_TARGET, ROW_ID
 from assocflow.workdir import cut_lineage
 
@@ -145,6 +146,7 @@ def conv1d_regression_job(spark: SparkSession, folder: str) -> DataFrame:
     """The convolutional network trained on fit rows, scoring the test rows."""
     rows = regression_rows(spark, folder)
     model = fit_network(rows)
+    report(f"network losses per epoch (epoch, train, validation): {model.losses}")
     return _scored(rows.filter(F.col("split") == "test"), model.predict("x"))
 
 
