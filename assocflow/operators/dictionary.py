@@ -45,10 +45,11 @@ def rank_codes(counts: DataFrame, small: int = BROADCAST_ROW_LIMIT) -> DataFrame
     Up to ``small`` entries in all, one sorted window per field is cheapest; beyond that the
     ranks come from range partitions and their offsets, so no task sees a whole field.
     """
-    counts = cut_lineage(counts, "value-counts")
     if counts.limit(small + 1).count() <= small:
         order = Window.partitionBy("field").orderBy(F.col("count").desc(), F.col("value"))
-        return counts.select("field", "value", "count", (F.row_number().over(order) - 1).cast("double").alias("code"))
+        ranked = counts.select("field", "value", "count", (F.row_number().over(order) - 1).cast("double").alias("code"))
+        return cut_lineage(ranked, "dictionary")
+    counts = cut_lineage(counts, "value-counts")
     ordered = counts.repartitionByRange("field", F.col("count").desc(), "value").sortWithinPartitions(
         "field", F.col("count").desc(), "value"
     )
@@ -72,12 +73,13 @@ def rank_codes(counts: DataFrame, small: int = BROADCAST_ROW_LIMIT) -> DataFrame
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
     )
     # At most (partitions + fields) rows: safe to broadcast at any data size.
-    return tagged.join(F.broadcast(offsets), ["field", "_part"]).select(
+    ranked = tagged.join(F.broadcast(offsets), ["field", "_part"]).select(
         "field",
         "value",
         "count",
         (F.col("_offset") + F.col("_pos") - F.col("_first")).cast("double").alias("code"),
     )
+    return cut_lineage(ranked, "dictionary")
 
 
 def fit_dictionaries(df: DataFrame, fields: list[str], small: int = BROADCAST_ROW_LIMIT) -> DataFrame:
