@@ -26,11 +26,11 @@ from assocflow.operators.svr import LinearSVRModel, fit_linear_svr
 from assocflow.plans.preparation import Prepared, features_and_label, prepare
 from assocflow.reporting import report
 from assocflow.schema import CLASSIFICATION_POSITIONS, REGRESSION_POSITIONS, REGRESSION_TARGET, ROW_ID
-from assocflow.workdir import cut_lineage
+from assocflow.workdir import cut_lineage, spread
 
 TREE_MAX_DEPTH = 30  # the deepest tree MLlib grows
 FOREST_MAX_DEPTH = 10
-CLASSIFIER_MAX_DEPTH = 12
+CLASSIFIER_MAX_DEPTH = 10
 
 
 def regression_rows(spark: SparkSession, folder: str, prepared: Prepared | None = None) -> DataFrame:
@@ -219,9 +219,11 @@ def fit_tree_classifier(train: DataFrame, max_depth: int = CLASSIFIER_MAX_DEPTH)
     data = labels.encode(train).select(
         array_to_vector("features").alias("vec"), F.col("y").cast("double").alias("y", metadata=meta)
     )
+    # Per-node class histograms grow with the number of traits; a larger aggregation budget
+    # lets each pass over the data split more nodes at once.
     model = DecisionTreeClassifier(
-        featuresCol="vec", labelCol="y", impurity="gini", maxDepth=max_depth, seed=42, leafCol="leaf"
-    ).fit(data)
+        featuresCol="vec", labelCol="y", impurity="gini", maxDepth=max_depth, seed=42, leafCol="leaf", maxMemoryInMB=512
+    ).fit(spread(data))
     return TreeFit(model, labels)
 
 
