@@ -7,9 +7,18 @@ Each ``*_SQL`` constant states the same result in plain SQL over a view named
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from assocflow.functions.missing import is_missing
 from assocflow.operators import profile
-from assocflow.operators.clean import clean_associations, distinct_rows, drop_incomplete, select_fields, strict_clean
+from assocflow.operators.clean import (
+    clean_associations,
+    complete,
+    distinct_rows,
+    drop_incomplete,
+    select_fields,
+    strict_clean,
+)
 from assocflow.operators.split import split_class_report, split_column, subsample, three_way_column
 from assocflow.plans.preparation import associations, cleaned
 from assocflow.reporting import report
@@ -176,18 +185,32 @@ def distinct_rows_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def association_cleaning_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Clean the export and store the cleaned table; counts and profiles are logged on the way.
+    """Clean the export and store the cleaned table; counts and profiles are reported on the way.
 
-    The stored table (parquet, under ``output`` or a fresh shared folder) is what is returned,
-    so later steps read it instead of recomputing the cleaning.
+    The raw and complete row counts and the missing profiles before and after the completeness
+    filter come from one aggregate over the raw rows; the stored table (parquet, under
+    ``output`` or a fresh shared folder) is what is returned, so later steps read it instead of
+    recomputing the cleaning.
     """
     raw = associations(spark, folder)
     selected = select_fields(raw)
-    before = profile.missing_profile(selected).first()
-    after = profile.missing_profile(drop_incomplete(selected)).first()
+    ok = complete()
+    types = {f.name: f.dataType for f in selected.schema.fields}
+    flags = {name: is_missing(name, types[name]) for name in SELECTED_FIELDS}
+    stats = selected.agg(
+        F.count(F.lit(1)).alias("raw_rows"),
+        F.count_if(ok).alias("complete_rows"),
+        *[F.count_if(flag).alias(f"before_{name}") for name, flag in flags.items()],
+        *[F.count_if(ok & flag).alias(f"after_{name}") for name, flag in flags.items()],
+    ).first()
     rows = store(clean_associations(raw), "cleaned", output)
-    counts = profile.row_counts(selected, rows).first()
-    report(f"cleaning counts {counts.asDict()}; missing before {before.asDict()}; after {after.asDict()}")
+    distinct = rows.count()
+    before = {name: stats[f"before_{name}"] for name in SELECTED_FIELDS}
+    after = {name: stats[f"after_{name}"] for name in SELECTED_FIELDS}
+    report(
+        f"cleaning: raw {stats['raw_rows']}, complete {stats['complete_rows']}, distinct {distinct}; "
+        f"missing before {before}; after {after}"
+    )
     return rows
 
 

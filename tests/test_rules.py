@@ -115,3 +115,19 @@ def test_range_ranked_dictionaries_of_several_fields(spark):
     got = {(r["field"], r["value"]): r["code"] for r in fit_dictionaries(df, ["f", "g"], small=5).collect()}
     want = {(r["field"], r["value"]): r["code"] for r in fit_dictionaries(df, ["f", "g"]).collect()}
     assert got == want and len(got) == 650
+
+
+def test_cleaning_job_reports_counts_and_profiles(spark, sf0001, caplog):
+    import logging
+
+    from assocflow.plans import cleaning
+
+    with caplog.at_level(logging.INFO, logger="assocflow"):
+        rows = cleaning.association_cleaning_job(spark, sf0001)
+    counts = cleaning.row_count_job(spark, sf0001).first()
+    before = cleaning.missing_profile_job(spark, sf0001).first().asDict()
+    after = cleaning.missing_profile_cleaned_job(spark, sf0001).first().asDict()
+    text = " ".join(r.getMessage() for r in caplog.records)
+    assert f"raw {counts['raw_rows']}, complete {counts['complete_rows']}, distinct {counts['distinct_rows']}" in text
+    assert f"missing before {before}" in text and f"after {after}" in text
+    assert rows.count() == counts["distinct_rows"]
