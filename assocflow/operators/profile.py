@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from assocflow.functions.missing import missing_counts, missing_flags
+from assocflow.functions.missing import is_missing, missing_counts, missing_flags
 from assocflow.operators.clean import complete
 from assocflow.schema import KEY, LABEL, SELECTED_FIELDS
 from assocflow.workdir import cut_lineage
@@ -91,6 +91,26 @@ def missing_profile_long(df: DataFrame, fields: list[str] = SELECTED_FIELDS) ->
     )
 
 
+def cleaning_profile(selected: DataFrame, fields: list[str] = SELECTED_FIELDS) -> dict:
+    """Raw and complete row counts and the missing profile before and after the completeness
+    filter, all from one aggregate over the raw rows."""
+    ok = complete()
+    types = {f.name: f.dataType for f in selected.schema.fields}
+    flags = {name: is_missing(name, types[name]) for name in fields}
+    stats = selected.agg(
+        F.count(F.lit(1)).alias("raw_rows"),
+        F.count_if(ok).alias("complete_rows"),
+        *[F.count_if(flag).alias(f"before_{name}") for name, flag in flags.items()],
+        *[F.count_if(ok & flag).alias(f"after_{name}") for name, flag in flags.items()],
+    ).first()
+    return {
+        "raw_rows": stats["raw_rows"],
+        "complete_rows": stats["complete_rows"],
+        "before": {name: stats[f"before_{name}"] for name in fields},
+        "after": {name: stats[f"after_{name}"] for name in fields},
+    }
+
+
 def row_counts(selected: DataFrame, cleaned: DataFrame) -> DataFrame:
     """raw_rows, complete_rows and distinct_rows of the cleaning job, as one row."""
     distinct = cleaned.select(F.count(F.lit(1))).scalar()

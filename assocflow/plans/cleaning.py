@@ -7,13 +7,10 @@ Each ``*_SQL`` constant states the same result in plain SQL over a view named
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from assocflow.functions.missing import is_missing
 from assocflow.operators import profile
 from assocflow.operators.clean import (
     clean_associations,
-    complete,
     distinct_rows,
     drop_incomplete,
     select_fields,
@@ -193,23 +190,11 @@ def association_cleaning_job(spark: SparkSession, folder: str, output: str | Non
     recomputing the cleaning.
     """
     raw = associations(spark, folder)
-    selected = select_fields(raw)
-    ok = complete()
-    types = {f.name: f.dataType for f in selected.schema.fields}
-    flags = {name: is_missing(name, types[name]) for name in SELECTED_FIELDS}
-    stats = selected.agg(
-        F.count(F.lit(1)).alias("raw_rows"),
-        F.count_if(ok).alias("complete_rows"),
-        *[F.count_if(flag).alias(f"before_{name}") for name, flag in flags.items()],
-        *[F.count_if(ok & flag).alias(f"after_{name}") for name, flag in flags.items()],
-    ).first()
+    stats = profile.cleaning_profile(select_fields(raw))
     rows = store(clean_associations(raw), "cleaned", output)
-    distinct = rows.count()
-    before = {name: stats[f"before_{name}"] for name in SELECTED_FIELDS}
-    after = {name: stats[f"after_{name}"] for name in SELECTED_FIELDS}
     report(
-        f"cleaning: raw {stats['raw_rows']}, complete {stats['complete_rows']}, distinct {distinct}; "
-        f"missing before {before}; after {after}"
+        f"cleaning: raw {stats['raw_rows']}, complete {stats['complete_rows']}, distinct {rows.count()}; "
+        f"missing before {stats['before']}; after {stats['after']}"
     )
     return rows
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from assocflow.operators import profile
-from assocflow.operators.clean import drop_incomplete, select_fields
+from assocflow.operators.clean import select_fields
 from assocflow.operators.diagnostics import pairwise_density
 from assocflow.operators.dictionary import encode, fit_dictionaries
 from assocflow.operators.features import (
@@ -265,10 +265,8 @@ def association_components_job(spark: SparkSession, folder: str, output: str | N
     Missing profiles, the class report, explained variance and the 95% component count are
     computed and logged on the way, as the preparation report.
     """
-    raw = read_table(spark, folder, "associations")
-    selected = select_fields(raw)
-    report(f"missing before {profile.missing_profile(selected).first().asDict()}")
-    report(f"missing after {profile.missing_profile(drop_incomplete(selected)).first().asDict()}")
+    stats = profile.cleaning_profile(select_fields(read_table(spark, folder, "associations")))
+    report(f"missing before {stats['before']}; after {stats['after']}")
     prepared = prepare(spark, folder, with_pca=True)
     shares = profile.class_share(prepared.cleaned)
     report(f"class report: {shares.count()} classes, largest {shares.orderBy(F.desc('count')).first().asDict()}")
