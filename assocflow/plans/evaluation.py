@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from assocflow.operators import diagnostics, metrics
 from assocflow.sources.tables import read_table
+from assocflow.workdir import cut_lineage
 
 
 def effect_predictions(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,7 +111,8 @@ def target_range_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def actual_vs_predicted_job(spark: SparkSession, folder: str, buckets: int = 20) -> DataFrame:
     """Actual-versus-predicted counts on a 20 x 20 grid per regression model."""
-    return diagnostics.actual_vs_predicted(effect_predictions(spark, folder), buckets)
+    # Bounds and counts both read the de-duplicated predictions: de-duplicate once.
+    return diagnostics.actual_vs_predicted(cut_lineage(effect_predictions(spark, folder), "predictions"), buckets)
 
 
 def confusion_table_job(spark: SparkSession, folder: str) -> DataFrame:

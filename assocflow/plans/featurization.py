@@ -211,7 +211,8 @@ def pca_project_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def pairwise_density_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per trait, 10 x 10 bucket counts for every pair of numeric fields."""
-    return pairwise_density(cleaned(spark, folder), NUMERIC_FIELDS, LABEL, 10)
+    # The cleaned rows are read twice (bounds, then counts): written once instead of cleaned twice.
+    return pairwise_density(cut_lineage(cleaned(spark, folder), "cleaned"), NUMERIC_FIELDS, LABEL, 10)
 
 
 class FeatureChain:
