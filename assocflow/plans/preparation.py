@@ -34,6 +34,10 @@ class Prepared:
     scaled: DataFrame
     pca: PCAModel | None = None
 
+    def release(self) -> None:
+        """Drop the cached vectors once the caller has consumed every result built on them."""
+        self.assembled.unpersist()
+
     def components(self) -> DataFrame:
         """row_id, pc_1..pc_k and the trait text carried beside them."""
         assert self.pca is not None
@@ -49,6 +53,9 @@ def prepare(spark: SparkSession, folder: str, with_pca: bool = False) -> Prepare
     # Several fits read the vectors: keep them on the executors (recomputable if one is lost).
     assembled = assemble_associations(rows, dictionary).persist()
     minmax = fit_minmax(assembled, "features", 11)
+    # The vectors are cached now (the min-max pass read every partition); the cleaned rows
+    # are no longer needed in memory.
+    rows.unpersist()
     scaled = minmax.transform(assembled, "features", "scaled")
     pca = fit_pca(scaled, "scaled", 11, 11) if with_pca else None
     return Prepared(rows, dictionary, assembled, minmax, scaled, pca)
