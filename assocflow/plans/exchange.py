@@ -9,7 +9,7 @@ from assocflow.plans.featurization import association_components_job
 from assocflow.plans.preparation import associations, cleaned
 from assocflow.schema import ASSOCIATIONS_SCHEMA, CLEANED_SCHEMA, COMPONENTS_SCHEMA
 from assocflow.sources.csv_files import read_csv_folder, write_csv_folder
-from assocflow.workdir import new_folder, store
+from assocflow.workdir import new_folder
 
 
 def association_csv_ingest_job(spark: SparkSession, folder: str, csv_folder: str | None = None) -> DataFrame:
@@ -17,7 +17,8 @@ def association_csv_ingest_job(spark: SparkSession, folder: str, csv_folder: str
 
     The export is first written as a CSV folder (the form in which it is delivered); then it is
     parsed with no inference, malformed rows are quarantined with their raw line, and the
-    counts of rows read and rejected are logged.  The typed table is stored as parquet.
+    counts of rows read and rejected are reported.  The typed table returned is the parquet
+    table written by the parse.
     """
     source = csv_folder or new_folder(spark, "export-csv")
     if csv_folder is None:
@@ -26,7 +27,7 @@ def association_csv_ingest_job(spark: SparkSession, folder: str, csv_folder: str
     quarantine = new_folder(spark, "quarantine")
     result.quarantine.write.parquet(quarantine)
     report(f"csv ingest: read {result.rows_read}, rejected {result.rows_rejected}, quarantine at {quarantine}")
-    return store(result.data, "ingested")
+    return result.data
 
 
 def cleaned_csv_export_job(spark: SparkSession, folder: str, output: str | None = None, overwrite: bool = False) -> DataFrame:
