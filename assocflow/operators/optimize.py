@@ -1,4 +1,4 @@
-"""A small L-BFGS driver for models whose loss and gradient are one distributed pass.
+"""A small L-BFGS loop for models whose loss and gradient are one distributed pass.
 
 The parameters are a short vector held on the driver; every call of ``fg`` is one Spark
 aggregation over the training rows, so one iteration costs one or two passes and no rows

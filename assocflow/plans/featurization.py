@@ -34,7 +34,6 @@ from assocflow.sources.csv_files import read_csv_folder, write_csv_folder
 from assocflow.sources.tables import read_table
 from assocflow.workdir import cut_lineage, new_folder
 
-_FIELDS_LIST = ", ".join(f"'{f}'" for f in CATEGORICAL_FIELDS)
 
 
 def _dictionary_sql(source: str) -> str:

@@ -13,7 +13,7 @@ def _svr_objective(x, y, b, w, c=1.0, eps=0.1):
     return 0.5 * w @ w + c * np.maximum(0.0, np.abs(y - x @ w - b) - eps).sum()
 
 
-def _reference_svr(x, y, iters=20000):
+def _brute_force_svr(x, y, iters=20000):
     """Brute-force check: subgradient descent with a decaying step, keeping the best iterate."""
     n, d = x.shape
     theta = np.zeros(d + 1)
@@ -40,7 +40,7 @@ def test_linear_svr_reaches_the_minimum(spark):
     model = fit_linear_svr(df, 3)
     j = _svr_objective(x, y, model.intercept, np.asarray(model.weights))
     assert j == pytest.approx(model.objective)
-    ref, _ = _reference_svr(x, y)
+    ref, _ = _brute_force_svr(x, y)
     assert j <= ref * 1.01
     assert model.weights[0] == pytest.approx(2.0, abs=0.3)
     best = np.minimum.accumulate(model.history)
