@@ -111,13 +111,22 @@ def cleaning_profile(selected: DataFrame, fields: list[str] = SELECTED_FIELDS) -
     }
 
 
-def row_counts(selected: DataFrame, cleaned: DataFrame) -> DataFrame:
-    """raw_rows, complete_rows and distinct_rows of the cleaning job, as one row."""
-    distinct = cleaned.select(F.count(F.lit(1))).scalar()
-    return selected.agg(
-        F.count(F.lit(1)).alias("raw_rows"),
-        F.count_if(complete()).alias("complete_rows"),
-    ).select("raw_rows", "complete_rows", distinct.alias("distinct_rows"))
+def row_counts(selected: DataFrame, fields: list[str] = SELECTED_FIELDS) -> DataFrame:
+    """raw_rows, complete_rows and distinct_rows of the cleaning job, as one row.
+
+    One scan: rows are counted per (complete?, field combination) with a partial aggregate, and
+    the three totals are read off that table.  Completeness depends only on the fields, so each
+    combination is either complete or not.
+    """
+    per_combination = selected.groupBy(complete().alias("_complete"), *[F.col(f"`{c}`") for c in fields]).agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    ok = F.col("_complete")
+    return per_combination.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("raw_rows"),
+        F.coalesce(F.sum(F.when(ok, F.col("_n"))), F.lit(0)).cast("bigint").alias("complete_rows"),
+        F.count_if(ok).alias("distinct_rows"),
+    )
 
 
 def class_counts(df: DataFrame, label: str = LABEL) -> DataFrame:

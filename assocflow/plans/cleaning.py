@@ -201,8 +201,7 @@ def association_cleaning_job(spark: SparkSession, folder: str, output: str | Non
 
 def row_count_job(spark: SparkSession, folder: str) -> DataFrame:
     """Raw, complete and distinct row counts of the cleaning job."""
-    raw = associations(spark, folder)
-    return profile.row_counts(select_fields(raw), clean_associations(raw))
+    return profile.row_counts(select_fields(associations(spark, folder)))
 
 
 def class_counts_job(spark: SparkSession, folder: str) -> DataFrame:
