@@ -7,10 +7,12 @@ Each ``*_SQL`` constant states the same result in plain SQL over a view named
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from assocflow.functions.missing import is_missing
 from assocflow.operators import profile
 from assocflow.operators.clean import (
-    clean_associations,
+    complete,
     distinct_rows,
     drop_incomplete,
     select_fields,
@@ -19,8 +21,8 @@ from assocflow.operators.clean import (
 from assocflow.operators.split import split_class_report, split_column, subsample, three_way_column
 from assocflow.plans.preparation import associations, cleaned
 from assocflow.reporting import report
-from assocflow.schema import LABEL, ROW_ID, SELECTED_FIELDS
-from assocflow.workdir import store
+from assocflow.schema import KEY, LABEL, ROW_ID, SELECTED_FIELDS
+from assocflow.workdir import cut_lineage, store
 
 _FIELDS = ", ".join(SELECTED_FIELDS)
 _REQUIRED_SQL = (
@@ -184,17 +186,35 @@ def distinct_rows_job(spark: SparkSession, folder: str) -> DataFrame:
 def association_cleaning_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Clean the export and store the cleaned table; counts and profiles are reported on the way.
 
-    The raw and complete row counts and the missing profiles before and after the completeness
-    filter come from one aggregate over the raw rows; the stored table (parquet, under
-    ``output`` or a fresh shared folder) is what is returned, so later steps read it instead of
-    recomputing the cleaning.
+    One scan and one shuffle: raw rows are counted per (complete?, eleven-field combination)
+    with the smallest id, and that table is written once.  The cleaned table (its complete
+    combinations), the raw, complete and distinct counts and the missing profiles before and
+    after the completeness filter are all read off it.  The stored cleaned table (parquet,
+    under ``output`` or a fresh shared folder) is what is returned.
     """
-    raw = associations(spark, folder)
-    stats = profile.cleaning_profile(select_fields(raw))
-    rows = store(clean_associations(raw), "cleaned", output)
+    selected = select_fields(associations(spark, folder))
+    combos = cut_lineage(
+        selected.groupBy(complete().alias("_complete"), *SELECTED_FIELDS).agg(
+            F.count(F.lit(1)).alias("_n"), F.min(KEY).alias(ROW_ID)
+        ),
+        "combinations",
+    )
+    ok, n = F.col("_complete"), F.col("_n")
+    types = {f.name: f.dataType for f in combos.schema.fields}
+    flags = {name: is_missing(name, types[name]) for name in SELECTED_FIELDS}
+    stats = combos.agg(
+        F.sum(n).alias("raw_rows"),
+        F.sum(F.when(ok, n)).alias("complete_rows"),
+        F.count_if(ok).alias("distinct_rows"),
+        *[F.sum(F.when(flag, n)).alias(f"before_{name}") for name, flag in flags.items()],
+        *[F.sum(F.when(ok & flag, n)).alias(f"after_{name}") for name, flag in flags.items()],
+    ).first()
+    rows = store(combos.filter(ok).select(ROW_ID, *SELECTED_FIELDS), "cleaned", output)
+    before = {name: stats[f"before_{name}"] or 0 for name in SELECTED_FIELDS}
+    after = {name: stats[f"after_{name}"] or 0 for name in SELECTED_FIELDS}
     report(
-        f"cleaning: raw {stats['raw_rows']}, complete {stats['complete_rows']}, distinct {rows.count()}; "
-        f"missing before {stats['before']}; after {stats['after']}"
+        f"cleaning: raw {stats['raw_rows'] or 0}, complete {stats['complete_rows'] or 0}, "
+        f"distinct {stats['distinct_rows']}; missing before {before}; after {after}"
     )
     return rows
 
