@@ -45,11 +45,20 @@ def rank_codes(counts: DataFrame, small: int = BROADCAST_ROW_LIMIT) -> DataFrame
     Up to ``small`` entries in all, one sorted window per field is cheapest; beyond that the
     ranks come from range partitions and their offsets, so no task sees a whole field.
     """
-    if counts.limit(small + 1).count() <= small:
-        order = Window.partitionBy("field").orderBy(F.col("count").desc(), F.col("value"))
-        ranked = counts.select("field", "value", "count", (F.row_number().over(order) - 1).cast("double").alias("code"))
-        return cut_lineage(ranked, "dictionary")
-    counts = cut_lineage(counts, "value-counts")
+    # The counts are read more than once below; they are cached only until the dictionary is written.
+    counts = counts.persist()
+    try:
+        if counts.limit(small + 1).count() <= small:
+            order = Window.partitionBy("field").orderBy(F.col("count").desc(), F.col("value"))
+            ranked = counts.select("field", "value", "count", (F.row_number().over(order) - 1).cast("double").alias("code"))
+            return cut_lineage(ranked, "dictionary")
+        return _range_ranked(counts)
+    finally:
+        counts.unpersist()
+
+
+def _range_ranked(counts: DataFrame) -> DataFrame:
+    """Frequency ranks from range partitions and per-partition offsets (any number of values)."""
     ordered = counts.repartitionByRange("field", F.col("count").desc(), "value").sortWithinPartitions(
         "field", F.col("count").desc(), "value"
     )
