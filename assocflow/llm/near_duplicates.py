@@ -30,6 +30,8 @@ BITS = 4
 PER_LONG = 64 // BITS
 #: How far below the limit an estimate may lie: five standard errors of 240 hash functions.
 MARGIN = 5 * (0.8 * 0.2 / HASHES) ** 0.5
+#: Buckets of so many members at most are compared in full where they hold several components.
+FULL_BUCKET = 16
 
 _FACTORS = (mix(np.arange(1, HASHES + 1)) | np.uint64(1)).astype(np.uint32)[:, None]
 _SHIFTS = mix(np.arange(1001, HASHES + 1001)).astype(np.uint32)[:, None]
@@ -162,11 +164,13 @@ def link_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) ->
     ``component_id`` is the smallest doc_id that links lead to, and ``kept`` marks that document.
     Words are separated by white space and compared after lower-casing A-Z.  Texts without words,
     null included, have an empty set and stay alone.  Rows of equal doc_id get their own
-    ``n_shingles``; a null doc_id belongs to a component but never names one of several ids.
+    ``n_shingles``; one without doc_id is grouped only with documents of the same set.
 
-    Equal sets count as one from the start.  The members of a bucket are compared with its
-    smallest member; where that leaves several components in a bucket, all pairs between
-    different components follow.  So no group of copies is expanded into its pairs.
+    Equal sets count as one from the start, and no large group is expanded into its pairs.  The
+    members of a bucket are compared with its smallest member.  Where that leaves several
+    components, small buckets are compared in full; in larger ones all other components are
+    compared with a member drawn at random, anew in each turn, until a turn finds no more links.
+    Linked documents share about ten buckets, so each turn gives every link many chances.
     """
     signed = cut_lineage(signatures(docs, shingle_words), "signatures")
     key = ["n_shingles", "d0", "d1"]
@@ -184,21 +188,32 @@ def link_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) ->
 
     # Compare each document with its likeliest partner first: most other pairs are then settled.
     likeliest = pairs.groupBy("b").agg(F.max_by("a", "estimate").alias("a"))
-    sets = _sets(docs, classes, pairs, shingle_words)
+    sets = _sets(docs, pairs, shingle_words)
     labels = connect(_confirmed(likeliest, sets))
     links = _confirmed(_labelled(pairs, labels, "a", "b").where("a_in != b_in").join(likeliest, ["a", "b"], "left_anti"), sets)
     labels = _merge(labels, links)
 
-    # What remains are pairs between different components that share a bucket of three or more.
+    # What may remain are links between different components that share a bucket.
     members = _labelled(buckets.where("members > 2"), labels, "id")
-    several = members.groupBy("band").agg(F.min("id_in").alias("low"), F.max("id_in").alias("high")).where("low != high")
-    open_members = cut_lineage(members.join(several, "band"), "open-buckets")
-    one = open_members.where("id_in != low").select("band", F.col("id").alias("x"), F.col("id_in").alias("x_in"))
-    two = open_members.select("band", F.col("id").alias("y"), F.col("id_in").alias("y_in"))
-    rest = one.join(two, "band").where("x_in > y_in").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
-    rest = cut_lineage(_promising(rest.join(pairs, ["a", "b"], "left_anti"), classes), "candidates")
-    if not rest.isEmpty():
-        labels = _merge(labels, _confirmed(rest, _sets(docs, classes, rest, shingle_words)))
+    left = _still_open(members.select("band", "members", "id", "id_in"))
+    small = left.where(F.col("members") <= FULL_BUCKET)
+    pairs = small.alias("x").join(small.alias("y"), "band").where("x.id_in < y.id_in").select(F.col("x.id").alias("x"), F.col("y.id").alias("y"))
+    left = left.where(F.col("members") > FULL_BUCKET)
+    turn = 0
+    while True:
+        between = pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+        between = cut_lineage(_promising(between, classes), "candidates")
+        links = cut_lineage(_confirmed(between, _sets(docs, between, shingle_words)), "links")
+        found = not links.isEmpty()
+        if found:
+            labels = _merge(labels, links)
+        if turn and not found:
+            break
+        turn += 1
+        left = _still_open(_labelled(left.select("band", "members", "id"), labels, "id"))
+        drawn = F.struct(F.xxhash64("id", F.lit(turn)).alias("place"), "id", "id_in")
+        centers = left.groupBy("band").agg(F.min(drawn).alias("center")).select("band", F.col("center.id").alias("y"), F.col("center.id_in").alias("y_in"))
+        pairs = left.join(centers, "band").where("id_in != y_in").select(F.col("id").alias("x"), "y")
 
     component = _labelled(classes.select(*key, "id"), labels, "id").select(*key, F.col("id_in").alias("component"))
     # Documents with an empty set find no class and stay alone.
@@ -211,7 +226,13 @@ def link_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) ->
     ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
-def _sets(docs: DataFrame, classes: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
+def _still_open(members: DataFrame) -> DataFrame:
+    """Members of the buckets that hold several components."""
+    several = members.groupBy("band").agg(F.min("id_in").alias("low"), F.max("id_in").alias("high")).where("low != high")
+    return cut_lineage(members.join(several.select("band"), "band"), "open-buckets")
+
+
+def _sets(docs: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
     """id and shingles of every class that takes part in a pair, made from its document's text."""
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
 
