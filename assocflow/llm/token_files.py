@@ -8,6 +8,7 @@ therefore take stripes in parallel and skip those that cannot hold a wanted docu
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -19,13 +20,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from assocflow.llm.ragged import WHITE_SPACE, ByteHashes, ranges, split_words, text_blocks
+from assocflow.llm.ragged import WHITE_SPACE, Block, ByteHashes, mix, ranges, split_words, text_blocks
 from assocflow.llm.tables import documents, map_arrow
 from assocflow.workdir import new_folder
 
 VOCABULARY = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
-#: Distinct words whose ids a worker remembers before it starts afresh.
+#: Distinct pieces whose ids a worker remembers before it starts afresh.
 REMEMBERED = 1_000_000
 #: Text bytes that one task sorts, encodes and writes as one file.
 FILE_BYTES = 256 << 20
@@ -38,15 +39,51 @@ ORC_OPTIONS = {
 }
 
 
+_LETTER = np.array([65 <= b <= 90 or 97 <= b <= 122 for b in range(256)])
+_MARK = np.array([b < 128 for b in range(256)]) & ~_LETTER & ~WHITE_SPACE
+#: Words of these letters alone are one pre-token, whatever their case.
+_PLAIN = re.compile("[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+")
+
+
+def split_pieces(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and row of every piece that can be encoded by itself, and whether case counts.
+
+    White-space separated words are cut further between an ASCII letter and another ASCII
+    character, as the vocabulary does.  Words with an apostrophe stay whole, since contractions
+    are tokens of their own, and so do words that may hold an added token such as <|endoftext|>,
+    the only ones in which case counts.
+    """
+    starts, ends, row = split_words(block, WHITE_SPACE)
+    data = block.data
+    if not len(starts):
+        return starts, ends, row, np.empty(0, bool)
+    opening = np.zeros(len(data) + 1, np.int64)
+    opening[1:-1] = (data[:-1] == ord("<")) & (data[1:] == ord("|"))
+    added = np.cumsum(opening)
+    exact = added[ends - 1] > added[starts]
+    quoted = np.r_[0, np.cumsum(data == ord("'"))]
+    whole = exact | (quoted[ends] > quoted[starts])
+    letter, mark = _LETTER[data], _MARK[data]
+    cuts = np.flatnonzero(letter[:-1] & mark[1:] | mark[:-1] & letter[1:]) + 1
+    word = np.searchsorted(starts, cuts, "right") - 1
+    cuts = cuts[(starts[word] < cuts) & (cuts < ends[word]) & ~whole[word]]
+    begin = np.sort(np.r_[starts, cuts])
+    of = np.searchsorted(starts, begin, "right") - 1
+    return begin, np.sort(np.r_[ends, cuts]), row[of], exact[of]
+
+
 class WordEncoder:
-    """Encodes whole texts word by word, each distinct word once.
+    """Encodes whole texts piece by piece, each distinct piece once.
 
-    The vocabulary drops white space and never merges across it, so a text's ids are those of
-    its white-space separated words, one after the other.
+    The vocabulary drops white space, ignores case and never merges across pre-tokens, so a
+    text's ids are those of its pieces, one after the other.
     """
 
     def __init__(self, vocabulary: str) -> None:
         self._tokenizer = Tokenizer.from_str(vocabulary)
+        known = self._tokenizer.get_vocab()
+        self._closes = np.zeros(max(known.values()) + 1, bool)
+        self._closes[[i for token, i in known.items() if token.endswith("</w>")]] = True
         self._forget()
 
     def _forget(self) -> None:
@@ -54,34 +91,51 @@ class WordEncoder:
         self._ids = np.empty(1 << 16, np.uint32)
         self._ends = np.zeros(1 << 14, np.int64)
 
-    def _append(self, encoded: list[list[int]]) -> None:
-        """Store the ids of new words behind those of the known ones."""
-        first, count = len(self._slots), len(encoded)
+    def _append(self, ids: np.ndarray, lengths: np.ndarray, hashes: list[int]) -> None:
+        """Store the ids of new pieces behind those of the known ones."""
+        first, count = len(self._slots), len(lengths)
         begin = self._ends[first]
-        ends = begin + np.cumsum([len(e) for e in encoded])
+        ends = begin + np.cumsum(lengths)
         while len(self._ends) <= first + count:
             self._ends = np.concatenate([self._ends, np.zeros_like(self._ends)])
         while len(self._ids) < ends[-1]:
             self._ids = np.concatenate([self._ids, np.empty_like(self._ids)])
         self._ends[first + 1 : first + count + 1] = ends
-        self._ids[begin : ends[-1]] = np.fromiter((i for e in encoded for i in e), np.uint32, ends[-1] - begin)
-
-    def encode(self, block) -> tuple[np.ndarray, np.ndarray]:
+        self._ids[begin : ends[-1]] = ids
+        self._slots.update(zip(hashes, range(first, first + count)))
+
+    def _learn(self, texts: list[str], hashes: list[int]) -> None:
+        """Encode new pieces: plain words in one go, as each ends with its only closing token."""
+        plain = [_PLAIN.fullmatch(t) is not None for t in texts]
+        words = [t for t, p in zip(texts, plain) if p]
+        if words:
+            ids = np.array(self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, np.uint32)
+            self._append(ids, np.diff(np.r_[0, np.flatnonzero(self._closes[ids]) + 1]), [h for h, p in zip(hashes, plain) if p])
+        others = [t for t, p in zip(texts, plain) if not p]
+        if others:
+            encoded = [e.ids for e in self._tokenizer.encode_batch_fast(others, add_special_tokens=False)]
+            lengths = np.array([len(e) for e in encoded])
+            ids = np.fromiter((i for e in encoded for i in e), np.uint32, lengths.sum())
+            self._append(ids, lengths, [h for h, p in zip(hashes, plain) if not p])
+
+    def encode(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a block of texts, and how many each text has."""
-        starts, ends, row = split_words(block, WHITE_SPACE)
+        starts, ends, row, exact = split_pieces(block)
         if not len(starts):
             return np.empty(0, np.uint32), np.zeros(block.rows, np.int64)
-        distinct, first, word = np.unique(ByteHashes(block, fold_case=False).of(starts, ends), return_index=True, return_inverse=True)
+        hashes = ByteHashes(block, fold_case=True).of(starts, ends)
+        if exact.any():
+            hashes[exact] = mix(ByteHashes(block, fold_case=False).of(starts[exact], ends[exact]))
+        distinct, first, piece = np.unique(hashes, return_index=True, return_inverse=True)
         if len(self._slots) > REMEMBERED:
             self._forget()
-        hashes = distinct.tolist()
-        new = [i for i, h in enumerate(hashes) if h not in self._slots]
+        keys = distinct.tolist()
+        new = [i for i, h in enumerate(keys) if h not in self._slots]
         if new:
             data = block.data.tobytes()
             texts = [data[s:e].decode() for s, e in zip(starts[first[new]].tolist(), ends[first[new]].tolist())]
-            self._append([e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
-            self._slots.update(zip([hashes[i] for i in new], range(len(self._slots), len(self._slots) + len(new))))
-        slot = np.fromiter(map(self._slots.__getitem__, hashes), np.int64, len(hashes))[word]
+            self._learn(texts, [keys[i] for i in new])
+        slot = np.fromiter(map(self._slots.__getitem__, keys), np.int64, len(keys))[piece]
         lengths = self._ends[slot + 1] - self._ends[slot]
         counts = np.bincount(row, weights=lengths, minlength=block.rows).astype(np.int64)
         return self._ids[ranges(self._ends[slot], lengths)], counts
