@@ -69,6 +69,9 @@ def fit_minmax(df: DataFrame, input_col: str = "features", size: int | None = No
         *[F.min(element(input_col, i)).alias(f"lo{i}") for i in range(size)],
         *[F.max(element(input_col, i)).alias(f"hi{i}") for i in range(size)],
     ).first()
+    if row["lo0"] is None:
+        # No rows: nothing will be scaled, and equal ends keep the expression valid.
+        return MinMaxModel([0.0] * size, [0.0] * size)
     return MinMaxModel([float(row[f"lo{i}"]) for i in range(size)], [float(row[f"hi{i}"]) for i in range(size)])
 
 

@@ -36,19 +36,6 @@ def three_way_column(
     )
 
 
-def train_test_split(df: DataFrame, seed: int = 42, test_fraction: float = 0.2) -> DataFrame:
-    """``df`` with a ``split`` column holding 'train' or 'test'."""
-    return df.withColumn("split", split_column(seed, test_fraction))
-
-
-def train_rows(df: DataFrame, seed: int = 42, test_fraction: float = 0.2) -> DataFrame:
-    return df.filter(~is_test(seed, test_fraction))
-
-
-def test_rows(df: DataFrame, seed: int = 42, test_fraction: float = 0.2) -> DataFrame:
-    return df.filter(is_test(seed, test_fraction))
-
-
 def subsample(df: DataFrame, seed: int = 42, fraction: float = 0.1) -> DataFrame:
     """About ``fraction`` of the rows, the same ones on every run."""
     return df.filter(keyed_unit_hash(f"sub:{seed}:", F.col(ROW_ID)) < F.lit(fraction))

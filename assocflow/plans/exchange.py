@@ -8,7 +8,7 @@ from assocflow.reporting import report
 from assocflow.plans.featurization import association_components_job
 from assocflow.plans.preparation import associations, cleaned
 from assocflow.schema import ASSOCIATIONS_SCHEMA, CLEANED_SCHEMA, COMPONENTS_SCHEMA
-from assocflow.sources.csv_files import read_csv_folder, write_csv_folder
+from assocflow.sources.csv_files import read_csv_folder, read_hand_off, write_csv_folder
 from assocflow.workdir import new_folder
 
 
@@ -23,7 +23,7 @@ def association_csv_ingest_job(spark: SparkSession, folder: str, csv_folder: str
     source = csv_folder or new_folder(spark, "export-csv")
     if csv_folder is None:
         write_csv_folder(associations(spark, folder), source)
-    result = read_csv_folder(spark, source, ASSOCIATIONS_SCHEMA)
+    result = read_csv_folder(spark, source, ASSOCIATIONS_SCHEMA, multi_line=True)
     quarantine = new_folder(spark, "quarantine")
     result.quarantine.write.parquet(quarantine)
     report(f"csv ingest: read {result.rows_read}, rejected {result.rows_rejected}, quarantine at {quarantine}")
@@ -34,7 +34,7 @@ def cleaned_csv_export_job(spark: SparkSession, folder: str, output: str | None
     """Write the cleaned rows as a headed CSV folder (row_id first) and read them back typed."""
     target = output or new_folder(spark, "cleaned-csv")
     write_csv_folder(cleaned(spark, folder), target, overwrite=overwrite)
-    return read_csv_folder(spark, target, CLEANED_SCHEMA).data
+    return read_hand_off(spark, target, CLEANED_SCHEMA)
 
 
 def feature_table_reload_job(spark: SparkSession, folder: str, components_folder: str | None = None) -> DataFrame:
@@ -45,4 +45,4 @@ def feature_table_reload_job(spark: SparkSession, folder: str, components_folder
     if components_folder is None:
         components_folder = new_folder(spark, "components")
         association_components_job(spark, folder, components_folder)
-    return read_csv_folder(spark, components_folder, COMPONENTS_SCHEMA).data
+    return read_hand_off(spark, components_folder, COMPONENTS_SCHEMA)

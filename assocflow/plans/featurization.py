@@ -30,7 +30,7 @@ from assocflow.plans.cleaning import CLEANED_ROWS_SQL
 from assocflow.plans.preparation import Prepared, cleaned, features_and_label, prepare
 from assocflow.reporting import report
 from assocflow.schema import CATEGORICAL_FIELDS, COMPONENTS_SCHEMA, LABEL, NUMERIC_FIELDS, ROW_ID
-from assocflow.sources.csv_files import read_csv_folder, write_csv_folder
+from assocflow.sources.csv_files import read_hand_off, write_csv_folder
 from assocflow.sources.tables import read_table
 from assocflow.workdir import cut_lineage, new_folder
 
@@ -279,4 +279,4 @@ def association_components_job(spark: SparkSession, folder: str, output: str | N
     report(f"explained variance {ratios}; components for 95%: {needed}")
     target = output or new_folder(spark, "components")
     write_csv_folder(prepared.components(), target)
-    return read_csv_folder(spark, target, COMPONENTS_SCHEMA).data
+    return read_hand_off(spark, target, COMPONENTS_SCHEMA)

@@ -29,7 +29,7 @@ from assocflow.schema import CLASSIFICATION_POSITIONS, REGRESSION_POSITIONS, REG
 from assocflow.workdir import cut_lineage, spread
 
 TREE_MAX_DEPTH = 30  # the deepest tree MLlib grows
-FOREST_MAX_DEPTH = 10
+FOREST_MAX_DEPTH = TREE_MAX_DEPTH
 CLASSIFIER_MAX_DEPTH = 10
 
 

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from assocflow.operators.clean import clean_associations
 from assocflow.operators.dictionary import fit_dictionaries
 from assocflow.operators.features import MinMaxModel, PCAModel, assemble_associations, fit_minmax, fit_pca
-from assocflow.schema import CATEGORICAL_FIELDS, LABEL, ROW_ID
+from assocflow.schema import CATEGORICAL_FIELDS, LABEL, REGRESSION_TARGET, ROW_ID
 from assocflow.sources.tables import read_table
+from assocflow.workdir import cut_lineage
 
 
 def associations(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,7 +26,7 @@ def cleaned(spark: SparkSession, folder: str) -> DataFrame:
 
 @dataclass
 class Prepared:
-    """Every intermediate of the preparation flow, each materialised once."""
+    """The intermediates of the preparation flow: stored tables and the models fitted on them."""
 
     cleaned: DataFrame
     dictionary: DataFrame
@@ -34,10 +35,6 @@ class Prepared:
     scaled: DataFrame
     pca: PCAModel | None = None
 
-    def release(self) -> None:
-        """Drop the cached vectors once the caller has consumed every result built on them."""
-        self.assembled.unpersist()
-
     def components(self) -> DataFrame:
         """row_id, pc_1..pc_k and the trait text carried beside them."""
         assert self.pca is not None
@@ -46,16 +43,12 @@ class Prepared:
 
 def prepare(spark: SparkSession, folder: str, with_pca: bool = False) -> Prepared:
     """Clean, fit dictionaries on all cleaned rows, assemble, scale (and optionally fit PCA)."""
-    # The cleaned rows feed the dictionary fit and the encoding: computed once, kept on the
-    # executors (the cleaning is deterministic, so a lost block is simply recomputed).
-    rows = cleaned(spark, folder).persist()
+    rows = cut_lineage(cleaned(spark, folder), "cleaned")
     dictionary = fit_dictionaries(rows, CATEGORICAL_FIELDS)
-    # Several fits read the vectors: keep them on the executors (recomputable if one is lost).
-    assembled = assemble_associations(rows, dictionary).persist()
+    # Fits and models need the vector, the trait and the effect; the long texts stay behind.
+    vectors = assemble_associations(rows, dictionary).select(ROW_ID, "features", LABEL, REGRESSION_TARGET)
+    assembled = cut_lineage(vectors, "vectors")
     minmax = fit_minmax(assembled, "features", 11)
-    # The vectors are cached now (the min-max pass read every partition); the cleaned rows
-    # are no longer needed in memory.
-    rows.unpersist()
     scaled = minmax.transform(assembled, "features", "scaled")
     pca = fit_pca(scaled, "scaled", 11, 11) if with_pca else None
     return Prepared(rows, dictionary, assembled, minmax, scaled, pca)

@@ -135,19 +135,21 @@ def read_cleaned_table(spark: SparkSession, output: str) -> DataFrame:
     return distinct_rows(deltas, SELECTED_FIELDS, ROW_ID)
 
 
+def _associations(folder: str) -> FeedSource:
+    """The association table as a feed, whether it is one file or a folder of part files."""
+    return FeedSource(f"{folder.rstrip('/')}/{{associations}}.parquet")
+
+
 def streaming_missing_profile_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The raw missing-value profile maintained by a restartable stream over the feed."""
-    return run_missing_profile(spark, FeedSource(folder, "associations.parquet"), output or new_folder(spark, "stream-profile"))
+    return run_missing_profile(spark, _associations(folder), output or new_folder(spark, "stream-profile"))
 
 
 def streaming_trait_share_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The cleaned trait-share report maintained by a restartable stream over the feed."""
-    return run_trait_share(spark, FeedSource(folder, "associations.parquet"), output or new_folder(spark, "stream-share"))
+    return run_trait_share(spark, _associations(folder), output or new_folder(spark, "stream-share"))
 
 
 def streaming_clean_ingest_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The cleaned table built incrementally by a restartable stream over the feed."""
-    return run_clean_ingest(spark, FeedSource(folder, "associations.parquet"), output or new_folder(spark, "stream-clean"))
-
-
-
+    return run_clean_ingest(spark, _associations(folder), output or new_folder(spark, "stream-clean"))
