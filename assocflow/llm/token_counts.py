@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import sys
 import unicodedata
 from collections.abc import Iterator
@@ -88,11 +89,11 @@ class MergeTable:
         return counts
 
 
-def recent_letters() -> regex.Pattern:
+def recent_letters() -> frozenset[str]:
     """Letters and numbers so new that libraries may still differ on whether they are any."""
     known = regex.compile(r"[\p{L}\p{N}]")
     unassigned = (chr(i) for i in range(sys.maxunicode + 1) if unicodedata.category(chr(i)) == "Cn")
-    return regex.compile("[" + "".join(filter(known.match, unassigned)) + "]")
+    return frozenset(filter(known.match, unassigned))
 
 
 class TokenCounter:
@@ -104,12 +105,13 @@ class TokenCounter:
         self._known: dict[str, int] = {}
         self._pre_token = regex.compile(PRE_TOKEN)
         self._recent = recent_letters()
+        self._later = re.compile(f"[{min(self._recent)}-\U0010ffff]")
         self._library = ByteLevel(add_prefix_space=False)
         added = [t["content"] for t in definition["added_tokens"]]
         self._added = regex.compile("|".join(map(regex.escape, sorted(added, key=len, reverse=True)))) if added else None
 
     def _pieces(self, text: str) -> list[str]:
-        if text.isascii() or not self._recent.search(text):
+        if text.isascii() or not self._later.search(text) or self._recent.isdisjoint(text):
             return self._pre_token.findall(text)
         return [text[a:b] for _, (a, b) in self._library.pre_tokenize_str(text)]
 
