@@ -1,8 +1,8 @@
 """Near duplicates of texts by b-bit MinHash.
 
-A document is the set of its word shingles.  Minima of 240 hash functions over that set form 40
+A document is the set of its word shingles.  Minima of 160 hash functions over that set form 32
 band keys; documents that share one are candidates.  Only the low four bits of each minimum are
-kept beyond that, packed into 15 integers: comparing them by bit counts, corrected for chance
+kept beyond that, packed into 10 integers: comparing them by bit counts, corrected for chance
 agreement, estimates a pair's similarity and sorts out most false candidates.  Links are
 confirmed on the full sets of shingles.
 """
@@ -24,11 +24,12 @@ from assocflow.workdir import cut_lineage
 SHINGLE_WORDS = 5
 #: Percent of the joint shingles that two linked documents share at least.
 SIMILARITY = 80
-BANDS, ROWS = 40, 6
+#: Two documents at the limit share no band with a probability of (1 - 0.8**5)**32 = 0.000003.
+BANDS, ROWS = 32, 5
 HASHES = BANDS * ROWS
 BITS = 4
 PER_LONG = 64 // BITS
-#: How far below the limit an estimate may lie: five standard errors of 240 hash functions.
+#: How far below the limit an estimate may lie: five standard errors over all hash functions.
 MARGIN = 5 * (0.8 * 0.2 / HASHES) ** 0.5
 #: Buckets of so many members at most are compared in full where they hold several components.
 FULL_BUCKET = 16
@@ -138,12 +139,17 @@ def _promising(pairs: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs whose full shingle sets are as similar as asked for."""
+    """Pairs whose full shingle sets are as similar as asked for.
+
+    The sets of both sides meet under the pair, so a document with many partners makes no large task.
+    """
+    pairs = cut_lineage(pairs.select("a", "b"), "pairs")
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a"))
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b"))
     shared = F.size(F.array_intersect("of_a", "of_b"))
     union = F.size("of_a") + F.size("of_b") - F.col("shared")
-    return pairs.join(left, "a").join(right, "b").withColumn("shared", shared).where(F.col("shared") * 100 >= union * SIMILARITY).select("a", "b")
+    both = pairs.join(left, "a").join(pairs.join(right, "b"), ["a", "b"])
+    return both.withColumn("shared", shared).where(F.col("shared") * 100 >= union * SIMILARITY).select("a", "b")
 
 
 def _labelled(rows: DataFrame, labels: DataFrame | None, *names: str) -> DataFrame:
@@ -182,8 +188,10 @@ def link_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) ->
     )
     buckets = classes.select("id", F.explode("bands").alias("band"))
     shared = buckets.groupBy("band").agg(F.min("id").alias("center"), F.count("*").alias("members")).where("members > 1")
-    buckets = cut_lineage(buckets.join(shared, "band"), "buckets")
-    starred = buckets.where("id != center").select(F.col("center").alias("a"), F.col("id").alias("b")).distinct()
+    # One row a class, with its shared buckets: at most one for each band.
+    buckets = buckets.join(shared, "band").groupBy("id").agg(F.collect_list(F.struct("band", "center", "members")).alias("shared"))
+    buckets = cut_lineage(buckets, "buckets")
+    starred = buckets.select(F.explode(F.array_distinct("shared.center")).alias("a"), F.col("id").alias("b")).where("a != b")
     pairs = cut_lineage(_promising(starred, classes), "candidates")
 
     # Compare each document with its likeliest partner first: most other pairs are then settled.
@@ -194,7 +202,7 @@ def link_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) ->
     labels = _merge(labels, links)
 
     # What may remain are links between different components that share a bucket.
-    members = _labelled(buckets.where("members > 2"), labels, "id")
+    members = _labelled(buckets, labels, "id").select(F.inline("shared"), "id", "id_in").where("members > 2")
     left = _still_open(members.select("band", "members", "id", "id_in"))
     small = left.where(F.col("members") <= FULL_BUCKET)
     pairs = small.alias("x").join(small.alias("y"), "band").where("x.id_in < y.id_in").select(F.col("x.id").alias("x"), F.col("y.id").alias("y"))
