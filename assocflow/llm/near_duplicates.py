@@ -176,7 +176,8 @@ def link_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) ->
     members of a bucket are compared with its smallest member.  Where that leaves several
     components, small buckets are compared in full; in larger ones all other components are
     compared with a member drawn at random, anew in each turn, until a turn finds no more links.
-    Linked documents share about ten buckets, so each turn gives every link many chances.
+    Linked documents share about ten buckets, so each turn gives a link several chances.  In a large
+    bucket of borderline texts a document whose only link is to one of the others may still be missed.
     """
     signed = cut_lineage(signatures(docs, shingle_words), "signatures")
     key = ["n_shingles", "d0", "d1"]
