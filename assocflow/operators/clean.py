@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assocflow.functions.missing import missing_flags
@@ -52,6 +52,18 @@ def clean_associations(raw: DataFrame) -> DataFrame:
     return distinct_rows(drop_incomplete(select_fields(raw)))
 
 
+def number_rows(distinct: DataFrame, fields: list[str] = SELECTED_FIELDS) -> DataFrame:
+    """Add a ``row_id`` made from the values of distinct rows, whatever their order or partitions.
+
+    Rows are numbered within about a million hash buckets, so no two share an id and none of the
+    windows grows large.
+    """
+    bucket = F.pmod(F.xxhash64(*fields), F.lit(1 << 20))
+    place = F.row_number().over(Window.partitionBy("_bucket").orderBy(*fields))
+    numbered = distinct.withColumn("_bucket", bucket).withColumn(ROW_ID, F.shiftleft("_bucket", 40) + place)
+    return numbered.select(ROW_ID, *fields)
+
+
 def strict_clean(cleaned: DataFrame, fields: list[str] = SELECTED_FIELDS) -> DataFrame:
     """Also drop rows holding a placeholder ('', 'Unknown', 'N/A', text NaN) or NaN in any field."""
     flags = missing_flags(cleaned, fields)

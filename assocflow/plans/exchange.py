@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
+from assocflow.operators.clean import drop_incomplete, number_rows
 from assocflow.reporting import report
 from assocflow.plans.featurization import association_components_job
 from assocflow.plans.preparation import associations, cleaned
-from assocflow.schema import ASSOCIATIONS_SCHEMA, CLEANED_SCHEMA, COMPONENTS_SCHEMA
-from assocflow.sources.csv_files import read_csv_folder, read_hand_off, write_csv_folder
-from assocflow.workdir import new_folder
+from assocflow.schema import ASSOCIATIONS_SCHEMA, CLEANED_SCHEMA, COMPONENTS_SCHEMA, EXPORT_HEADERS, SELECTED_FIELDS
+from assocflow.sources.csv_files import read_by_header, read_csv_folder, read_hand_off, write_csv_folder
+from assocflow.workdir import new_folder, store
 
 
 def association_csv_ingest_job(spark: SparkSession, folder: str, csv_folder: str | None = None) -> DataFrame:
@@ -30,6 +32,19 @@ def association_csv_ingest_job(spark: SparkSession, folder: str, csv_folder: str
     return result.data
 
 
+def clean_export_file(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
+    """Clean an export as it is downloaded: CSV files under its own headers, without an id column.
+
+    The cleaned table is stored (under ``output`` or a fresh shared folder) for later jobs.
+    """
+    fields = T.StructType([ASSOCIATIONS_SCHEMA[name] for name in SELECTED_FIELDS])
+    rows = drop_incomplete(read_by_header(spark, path, fields, EXPORT_HEADERS)).distinct()
+    target = output or new_folder(spark, "cleaned")
+    cleaned_rows = store(number_rows(rows), "cleaned", target)
+    report(f"export file: cleaned table at {target}")
+    return cleaned_rows
+
+
 def cleaned_csv_export_job(spark: SparkSession, folder: str, output: str | None = None, overwrite: bool = False) -> DataFrame:
     """Write the cleaned rows as a headed CSV folder (row_id first) and read them back typed."""
     target = output or new_folder(spark, "cleaned-csv")

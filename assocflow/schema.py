@@ -107,3 +107,18 @@ COMPONENTS_SCHEMA = T.StructType(
     + [T.StructField(f"pc_{i}", T.DoubleType()) for i in range(1, 12)]
     + [T.StructField(LABEL, T.StringType())]
 )
+
+# Headers of the export as it is downloaded (in lower case), by the column that they name here.
+EXPORT_HEADERS = {
+    "initial_sample_size": "initial sample size",
+    "snps": "snps",
+    "p_value": "p-value",
+    "pvalue_mlog": "pvalue_mlog",
+    "or_or_beta": "or or beta",
+    "ci_95_text": "95% ci (text)",
+    "risk_allele_frequency": "risk allele frequency",
+    "context": "context",
+    "intergenic": "intergenic",
+    "snp_id_current": "snp_id_current",
+    "disease_trait": "disease/trait",
+}
