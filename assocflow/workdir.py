@@ -20,17 +20,22 @@ def _is_local(spark: SparkSession) -> bool:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; set for the context if missing."""
+    """The shared folder named by ``spark.checkpoint.dir``, or else the context's checkpoint folder.
+
+    The setting cannot be changed in a running session, so a local one without it gets a
+    temporary folder through its context.
+    """
     sc = spark.sparkContext
     root = spark.conf.get(_SETTING, None) or sc.getConf().get(_SETTING, None)
-    if not root:
+    if root:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root)
+        return root.rstrip("/")
+    if sc.getCheckpointDir() is None:
         if not _is_local(spark):
             raise RuntimeError(f"set {_SETTING} to a folder every executor can reach")
-        root = tempfile.mkdtemp(prefix="assocflow-")
-        spark.conf.set(_SETTING, root)
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(root)
-    return root.rstrip("/")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="assocflow-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

@@ -1,5 +1,4 @@
 import os
-import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
@@ -22,7 +21,6 @@ def sf0001(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    scratch = tempfile.mkdtemp(prefix="assocflow-tests-")
     builder = (
         SparkSession.builder.master("local[8]")
         .appName("assocflow-tests")
@@ -32,8 +30,6 @@ def spark():
         .config("spark.driver.memory", "8g")
     )
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
