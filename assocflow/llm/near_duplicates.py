@@ -31,8 +31,10 @@ BITS = 4
 PER_LONG = 64 // BITS
 #: How far below the limit an estimate may lie: five standard errors over all hash functions.
 MARGIN = 5 * (0.8 * 0.2 / HASHES) ** 0.5
-#: Buckets of so many members at most are compared in full where they hold several components.
-FULL_BUCKET = 16
+#: So many members outside a bucket's largest component are each compared with the whole bucket.
+FEW = 32
+#: Buckets with more of them are dealt into smaller ones so many times over.
+SPLITS = 4
 
 _FACTORS = (mix(np.arange(1, HASHES + 1)) | np.uint64(1)).astype(np.uint32)[:, None]
 _SHIFTS = mix(np.arange(1001, HASHES + 1001)).astype(np.uint32)[:, None]
@@ -174,10 +176,12 @@ def link_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) ->
 
     Equal sets count as one from the start, and no large group is expanded into its pairs.  The
     members of a bucket are compared with its smallest member.  Where that leaves several
-    components, small buckets are compared in full; in larger ones all other components are
-    compared with a member drawn at random, anew in each turn, until a turn finds no more links.
-    Linked documents share about ten buckets, so each turn gives a link several chances.  In a large
-    bucket of borderline texts a document whose only link is to one of the others may still be missed.
+    components and few members lie outside the largest, these are compared with the whole bucket.
+    Other buckets are dealt by further minima into smaller ones, four times over, until few are
+    left outside in each.  In every turn one drawn member is compared with all others of its bucket
+    and leaves it, so buckets that no minimum can split end as well.  A link at the limit outlives
+    a turn in some smaller bucket with a probability of 0.9 for each bucket that both documents
+    share, and they share about ten.
     """
     signed = cut_lineage(signatures(docs, shingle_words), "signatures")
     key = ["n_shingles", "d0", "d1"]
@@ -203,26 +207,21 @@ def link_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) ->
     labels = _merge(labels, links)
 
     # What may remain are links between different components that share a bucket.
-    members = _labelled(buckets, labels, "id").select(F.inline("shared"), "id", "id_in").where("members > 2")
-    left = _still_open(members.select("band", "members", "id", "id_in"))
-    small = left.where(F.col("members") <= FULL_BUCKET)
-    pairs = small.alias("x").join(small.alias("y"), "band").where("x.id_in < y.id_in").select(F.col("x.id").alias("x"), F.col("y.id").alias("y"))
-    left = left.where(F.col("members") > FULL_BUCKET)
+    left = buckets.select(F.inline("shared"), "id").where("members > 2").select(F.col("band").alias("bucket"), "id")
+    compared = pairs.select("a", "b")
     turn = 0
     while True:
-        between = pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
-        between = cut_lineage(_promising(between, classes), "candidates")
+        left = _still_open(_labelled(left, labels, "id"), classes, turn)
+        between = cut_lineage(_across(left).join(compared, ["a", "b"], "left_anti"), "candidates")
+        compared = compared.union(between)
         links = cut_lineage(_confirmed(between, _sets(docs, between, shingle_words)), "links")
-        found = not links.isEmpty()
-        if found:
+        if not links.isEmpty():
             labels = _merge(labels, links)
-        if turn and not found:
+        left = left.where(~F.col("compared") & (F.col("outside") > FEW))
+        if left.isEmpty():
             break
+        left = _finer(left, turn)
         turn += 1
-        left = _still_open(_labelled(left.select("band", "members", "id"), labels, "id"))
-        drawn = F.struct(F.xxhash64("id", F.lit(turn)).alias("place"), "id", "id_in")
-        centers = left.groupBy("band").agg(F.min(drawn).alias("center")).select("band", F.col("center.id").alias("y"), F.col("center.id_in").alias("y_in"))
-        pairs = left.join(centers, "band").where("id_in != y_in").select(F.col("id").alias("x"), "y")
 
     component = _labelled(classes.select(*key, "id"), labels, "id").select(*key, F.col("id_in").alias("component"))
     # Documents with an empty set find no class and stay alone.
@@ -235,10 +234,39 @@ def link_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) ->
     ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
-def _still_open(members: DataFrame) -> DataFrame:
-    """Members of the buckets that hold several components."""
-    several = members.groupBy("band").agg(F.min("id_in").alias("low"), F.max("id_in").alias("high")).where("low != high")
-    return cut_lineage(members.join(several.select("band"), "band"), "open-buckets")
+def _still_open(members: DataFrame, classes: DataFrame, turn: int) -> DataFrame:
+    """Members of the buckets that hold several components, with their bits.
+
+    ``outside`` counts a bucket's members beyond its largest component.  ``compared`` marks those
+    to compare with all the bucket: the ones outside where they are few, else one drawn member.
+    """
+    drawn = F.min(F.struct(F.xxhash64("id", F.lit(turn)), "id")).alias("drawn")
+    parts = members.groupBy("bucket", "id_in").agg(F.count("*").alias("n"), drawn)
+    main = F.max(F.struct("n", "id_in")).alias("main")
+    whole = parts.groupBy("bucket").agg(main, F.sum("n").alias("n"), F.min("drawn").getField("id").alias("drawn"))
+    whole = whole.withColumn("outside", F.col("n") - F.col("main.n")).where("outside > 0")
+    compared = F.when(F.col("outside") <= FEW, F.col("id_in") != F.col("main.id_in")).otherwise(F.col("id") == F.col("drawn"))
+    found = members.join(whole, "bucket").select("bucket", "id", "id_in", "outside", compared.alias("compared"))
+    return cut_lineage(found.join(classes.select("id", "n_shingles", "bits"), "id"), "open-buckets")
+
+
+def _across(members: DataFrame) -> DataFrame:
+    """Promising pairs (a, b) of the members to compare with those of other components in their bucket."""
+    x, y = members.where("compared").alias("x"), members.alias("y")
+    low, high = F.least("x.n_shingles", "y.n_shingles"), F.greatest("x.n_shingles", "y.n_shingles")
+    near = (low * 100 >= high * SIMILARITY) & (estimate("x.bits", "y.bits") >= SIMILARITY / 100 - MARGIN)
+    found = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.id_in") != F.col("y.id_in")) & near)
+    return found.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+
+
+def _finer(members: DataFrame, turn: int) -> DataFrame:
+    """Deal the members of each bucket into smaller ones, several times over, each by four more minima."""
+    keys = []
+    for k in range(turn * SPLITS, (turn + 1) * SPLITS):
+        piece = k % (HASHES // 4)
+        four = F.shiftrightunsigned(F.col("bits")[piece * 4 // PER_LONG], piece * 4 % PER_LONG * BITS)
+        keys.append(F.xxhash64("bucket", F.lit(piece), four.bitwiseAND(F.lit((1 << 4 * BITS) - 1))))
+    return members.select(F.explode(F.array(*keys)).alias("bucket"), "id")
 
 
 def _sets(docs: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
