@@ -257,10 +257,11 @@ def tree_leaf_profile_job(spark: SparkSession, folder: str, max_depth: int = CLA
 # --- clustering --------------------------------------------------------------------------
 
 
-def fit_kmeans(df: DataFrame, k: int = 3, seed: int = 42):
+def fit_kmeans(df: DataFrame, k: int = 3, seed: int = 42, rounds: int = 100):
+    """Lloyd's rounds until no centre moves more than 1e-4; from some starts that takes over 20."""
     data = df.withColumn("vec", array_to_vector("features")).persist()
     try:
-        return KMeans(featuresCol="vec", predictionCol="cluster", k=k, seed=seed, maxIter=20, tol=1e-4).fit(data)
+        return KMeans(featuresCol="vec", predictionCol="cluster", k=k, seed=seed, maxIter=rounds, tol=1e-4).fit(data)
     finally:
         data.unpersist()
 
