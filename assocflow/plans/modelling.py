@@ -18,14 +18,23 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from assocflow.operators.conv1d import Conv1DModel, fit_conv1d
-from assocflow.operators.dictionary import rank_codes
+from assocflow.operators.dictionary import encode, rank_codes
+from assocflow.operators.features import assemble
 from assocflow.operators.joins import lookup_join
 from assocflow.operators.split import split_column, three_way_column
 from assocflow.operators.svc import fit_one_vs_rest_svc
 from assocflow.operators.svr import LinearSVRModel, fit_linear_svr
-from assocflow.plans.preparation import Prepared, features_and_label, prepare
+from assocflow.plans.preparation import Prepared, associations, features_and_label, prepare
 from assocflow.reporting import report
-from assocflow.schema import CLASSIFICATION_POSITIONS, REGRESSION_POSITIONS, REGRESSION_TARGET, ROW_ID
+from assocflow.schema import (
+    CATEGORICAL_FIELDS,
+    CLASSIFICATION_POSITIONS,
+    FEATURE_ORDER,
+    KEY,
+    REGRESSION_POSITIONS,
+    REGRESSION_TARGET,
+    ROW_ID,
+)
 from assocflow.workdir import cut_lineage, spread
 
 TREE_MAX_DEPTH = 30  # the deepest tree MLlib grows
@@ -93,6 +102,28 @@ def batch_predict_job(spark: SparkSession, folder: str) -> DataFrame:
     return _scored(rows.filter(F.col("split") == "test"), fit.predict())
 
 
+def predict_missing_effects(rows: DataFrame, prepared: Prepared, fit: LinearFit) -> DataFrame:
+    """association_id and predicted effect of every association reported without one.
+
+    Texts that the dictionaries don't hold get their reserved code.  A row without one of the
+    other numbers can't be scored and gets NULL.
+    """
+    effect = F.col(REGRESSION_TARGET)
+    without = rows.where(effect.isNull() | F.isnan(effect)).select(KEY, *FEATURE_ORDER).dropDuplicates([KEY])
+    coded = encode(without, prepared.dictionary, CATEGORICAL_FIELDS, reserve_unseen=True)
+    scaled = prepared.minmax.transform(assemble(coded, drop_invalid=False))
+    x = F.array(*[F.col("scaled").getItem(i) for i in REGRESSION_POSITIONS])
+    scored = scaled.select(KEY, x.alias("x")).withColumn("predicted", fit.predict())
+    return scored.select(KEY, F.when(~F.isnan("predicted"), F.col("predicted")).alias("predicted"))
+
+
+def missing_effect_prediction_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Effects predicted by least squares for the associations that were reported without one."""
+    prepared = prepare(spark, folder)
+    rows = regression_rows(spark, folder, prepared)
+    return predict_missing_effects(associations(spark, folder), prepared, fit_linear(rows.filter(F.col("split") == "train")))
+
+
 def tree_regression_job(spark: SparkSession, folder: str, max_depth: int = TREE_MAX_DEPTH) -> DataFrame:
     """Squared-error regression tree fitted on training rows, scoring the test rows."""
     rows = regression_rows(spark, folder)
