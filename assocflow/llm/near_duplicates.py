@@ -260,12 +260,17 @@ def _across(members: DataFrame) -> DataFrame:
 
 
 def _finer(members: DataFrame, turn: int) -> DataFrame:
-    """Deal the members of each bucket into smaller ones, several times over, each by four more minima."""
+    """Deal the members of each bucket into smaller ones, several times over, each by four more minima.
+
+    Each bucket has its own choice of minima, so a pair gets new chances in every bucket it shares.
+    """
+    words, mask = range(HASHES // PER_LONG), F.lit((1 << 4 * BITS) - 1)
+    fours = [F.shiftrightunsigned(F.col("bits")[w], at).bitwiseAND(mask) for w in words for at in range(0, 64, 4 * BITS)]
     keys = []
-    for k in range(turn * SPLITS, (turn + 1) * SPLITS):
-        piece = k % (HASHES // 4)
-        four = F.shiftrightunsigned(F.col("bits")[piece * 4 // PER_LONG], piece * 4 % PER_LONG * BITS)
-        keys.append(F.xxhash64("bucket", F.lit(piece), four.bitwiseAND(F.lit((1 << 4 * BITS) - 1))))
+    for k in range(SPLITS):
+        place = F.pmod(F.xxhash64("bucket", F.lit(turn)) + k, F.lit(len(fours))).cast("int")
+        keys.append(F.xxhash64("bucket", place, F.get("fours", place)))
+    members = members.withColumn("fours", F.array(*fours))
     return members.select(F.explode(F.array(*keys)).alias("bucket"), "id")
 
 
