@@ -13,38 +13,52 @@ from assocflow.llm.decontamination import find_contamination
 from assocflow.llm.language import UNDETERMINED, identify_languages, train_languages
 from assocflow.llm.mixing import mix_sources
 from assocflow.llm.near_duplicates import link_near_duplicates
+from assocflow.llm.row_keys import ROW_KEY, with_row_keys
 from assocflow.llm.token_files import tokenize_documents
 from assocflow.sources.tables import read_table
 from assocflow.workdir import cut_lineage
 
 
+def _by_key(docs: DataFrame) -> DataFrame:
+    """The documents under their row keys: each row is a document of its own."""
+    return docs.withColumn("doc_id", F.col(ROW_KEY))
+
+
 def _without(docs: DataFrame, marks: DataFrame, rejected: str) -> DataFrame:
-    """The documents that ``marks`` does not reject.  The rejected ids are stored first, so Spark
-    knows their size when it chooses the join."""
-    ids = cut_lineage(marks.where(rejected).select("doc_id").distinct(), "rejected")
-    return docs.join(ids, "doc_id", "left_anti").select(*docs.columns)
+    """The documents whose row key ``marks`` does not reject.  The rejected keys are stored first,
+    so Spark knows their size when it chooses the join."""
+    keys = cut_lineage(marks.where(rejected).select(F.col("doc_id").alias(ROW_KEY)), "rejected")
+    return docs.join(keys, ROW_KEY, "left_anti").select(*docs.columns)
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without a language: those that hold no letter."""
-    return _without(docs, identify_languages(docs, train_languages(docs)), f"lang_pred = '{UNDETERMINED}'")
+    docs = with_row_keys(docs)
+    keyed = _by_key(docs)
+    return _without(docs, identify_languages(keyed, train_languages(keyed)), f"lang_pred = '{UNDETERMINED}'")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    return _without(docs, link_near_duplicates(docs), "NOT kept")
+    docs = with_row_keys(docs)
+    return _without(docs, link_near_duplicates(_by_key(docs)), "NOT kept")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold passages of the benchmark."""
-    return _without(docs, find_contamination(docs, read_table(spark, folder, "benchmark")), "contaminated")
+    docs = with_row_keys(docs)
+    return _without(docs, find_contamination(_by_key(docs), read_table(spark, folder, "benchmark")), "contaminated")
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat or leave out documents so that each source gets its share of the words."""
-    copies = mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    repeated = docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-    return repeated.select(*docs.columns)
+    """Repeat or leave out documents so that each source gets its share of the words.
+
+    The result has no row keys, since the copies of a document would share one.
+    """
+    docs = with_row_keys(docs)
+    copies = mix_sources(_by_key(docs)).where("copies > 0").select(F.col("doc_id").alias(ROW_KEY), "copies")
+    repeated = docs.join(copies, ROW_KEY).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+    return repeated.select(*[c for c in docs.columns if c != ROW_KEY])
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
