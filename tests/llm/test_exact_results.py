@@ -137,3 +137,15 @@ def test_every_speaker_takes_the_assistants_part(spark):
     ann = next(r for r in rows if r["speaker"] == "ann")
     assert [ann["text"][s["start"] : s["end"]] for s in ann["trained"]] == ["Hi<|im_end|>\n"]
     assert "user name=bob\nHello" in ann["text"] and "user name=unknown\n<|im_end|>" in ann["text"] and ann["n_turns"] == 4
+
+
+def test_long_dialogues_keep_silent_speakers_and_the_system(spark):
+    # A made-up dialogue in parts of two turn numbers: bob is silent in the second, cat speaks in the last alone.
+    turns = [(1, 0, "system", "Be kind."), (1, 1, "bob", "Hi"), (1, 2, "ann", "Hello"), (1, 3, "ann", "Well?"), (1, 4, "system", "Be brief."), (1, 5, "cat", "Yes")]
+    rows = render_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"), part_turns=2).collect()
+    found = {(r["part"], r["speaker"]): r for r in rows}
+    assert sorted(found) == [(part, speaker) for part in range(3) for speaker in ("ann", "bob", "cat")] and len(rows) == 9
+    assert all(r["text"].startswith("<|im_start|>system\nBe kind.<|im_end|>\n") and r["n_turns"] == 2 for r in rows)
+    assert [r["part"] for r in rows if "Be brief." in r["text"]] == [2, 2, 2]
+    assert found[1, "bob"]["trained"] == [] and "user name=ann\nWell?" in found[1, "bob"]["text"]
+    assert [found[1, "ann"]["text"][s["start"] : s["end"]] for s in found[1, "ann"]["trained"]] == ["Hello<|im_end|>\n", "Well?<|im_end|>\n"]
