@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assocflow.llm.decontamination import find_contamination
-from assocflow.llm.language import UNDETERMINED, identify_languages, train_languages
+from assocflow.llm.language import identify_languages, train_languages
 from assocflow.llm.mixing import mix_sources
 from assocflow.llm.near_duplicates import link_near_duplicates
 from assocflow.llm.row_keys import ROW_KEY, with_row_keys
@@ -32,10 +32,13 @@ def _without(docs: DataFrame, marks: DataFrame, rejected: str) -> DataFrame:
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a language: those that hold no letter."""
+    """Drop documents that hold no letter, the only ones of score 0.
+
+    Others stay, also where no document is labelled and every language is undetermined.
+    """
     docs = with_row_keys(docs)
     keyed = _by_key(docs)
-    return _without(docs, identify_languages(keyed, train_languages(keyed)), f"lang_pred = '{UNDETERMINED}'")
+    return _without(docs, identify_languages(keyed, train_languages(keyed)), "score = 0")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

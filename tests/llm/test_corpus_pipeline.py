@@ -38,3 +38,8 @@ def test_stages_decide_on_rows_not_on_identifiers(spark):
     assert _held(kept) == CLEAN
     # A single source fills its target with one copy of each document.
     assert _held(corpus_pipeline.mix(spark, kept, "")) == CLEAN
+
+
+def test_texts_stay_where_no_language_is_known(spark):
+    unlabelled = spark.createDataFrame([(i, text, None, "a") for i, text in enumerate([_text(0), "12 34", None, "漢字"])], SCHEMA)
+    assert [r["doc_id"] for r in corpus_pipeline.keep_languages(spark, unlabelled, "").orderBy("doc_id").collect()] == [0, 3]
