@@ -5,6 +5,9 @@ content-selected positions are kept: where the hash of the next ten words is the
 forty neighbouring positions.  Equal passages select equal positions, so every passage of fifty
 words holds one.  The suffixes are sorted across the cluster, neighbours are compared, and each
 match is extended to the right and to the left.
+
+Where three suffixes or more begin with the same ten words, the best partner need not be a
+neighbour.  There, all windows of fifty words around the ten are compared by their hashes.
 """
 
 from __future__ import annotations
@@ -13,7 +16,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,8 +28,13 @@ PASSAGE_WORDS = 50
 GRAM_WORDS, NEIGHBOURS = 10, 40
 #: Words kept before the selected ones, and after them.  Further matches start within this reach.
 REACH = 40
+#: Suffixes with the same first words that one task compares; more are compared across the cluster.
+CROWD = 20_000
+#: Stands for a missing doc_id in comparisons.
+NO_ID = np.iinfo(np.int64).min
 SUFFIX = "suffix binary, doc_id long, position int, before binary"
-MATCH = "doc_id long, start int, end int, other_id long, part int, suffix binary, position int, before binary"
+MATCH = "doc_id long, start int, end int, other_id long, suffix binary, position int, before binary"
+WINDOW = "window long, context long, back int, smallest long, largest long"
 
 
 def _selected(words: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -95,7 +102,7 @@ def _common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def _compare(suffixes: pa.Table, left: np.ndarray, right: np.ndarray) -> pa.Table:
     """Matches of fifty words and more between two suffixes each, seen from both documents."""
     suffix, before = _fixed(suffixes["suffix"], 8 + 2 * REACH), _fixed(suffixes["before"], 2 * REACH)
-    doc = suffixes["doc_id"].fill_null(-1).to_numpy()
+    doc = suffixes["doc_id"].fill_null(NO_ID).to_numpy()
     same = (suffix[left, :8] == suffix[right, :8]).all(axis=1) & (doc[left] != doc[right])
     left, right = left[same], right[same]
     after = np.ascontiguousarray(suffix[:, 8:]).view(np.uint16)
@@ -128,46 +135,147 @@ def _neighbours(doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.r_[previous[back], every[on]], np.r_[every[back], following[on]]
 
 
-def _match_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare neighbours in one stretch of the sorted suffixes.
+def _grams(suffixes: pa.Table) -> np.ndarray:
+    """The hash of the first ten words of each suffix, which leads the sort order."""
+    return _fixed(suffixes["suffix"], 8 + 2 * REACH)[:, :8].copy().view(">u8").ravel().astype(np.uint64)
+
+
+def _windows(suffixes: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the fifty-word windows that hold a suffix's first ten words, and which of them exist.
 
-    The first and last suffix are returned as well, for the comparison with the next stretch.
+    Column k is the window that begins k words before the suffix.
     """
-    part, kept, first = TaskContext.get().partitionId(), None, None
-    schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int32()), ("end", pa.int32()), ("other_id", pa.int64()), ("part", pa.int32()), ("suffix", pa.binary()), ("position", pa.int32()), ("before", pa.binary())])
+    after = np.ascontiguousarray(_fixed(suffixes["suffix"], 8 + 2 * REACH)[:, 8:]).view(np.uint16)
+    before = _fixed(suffixes["before"], 2 * REACH).view(np.uint16)
+    onward, back = [_grams(suffixes)], [np.zeros(len(after), np.uint64)]
+    for k in range(REACH):
+        onward.append(mix(onward[-1] + after[:, k]))
+        back.append(mix(back[-1] + before[:, k]))
+    keys = np.stack([mix(back[k] ^ mix(onward[REACH - k] + np.uint64(k))) for k in range(REACH + 1)], axis=1)
+    k = np.arange(REACH + 1)
+    return keys, (k <= (before > 0).sum(axis=1)[:, None]) & (REACH - k <= (after > 0).sum(axis=1)[:, None])
+
+
+def _compare_windows(suffixes: pa.Table) -> pa.Table:
+    """Matches of each suffix with all others that share a window with it."""
+    doc, gram = suffixes["doc_id"].fill_null(NO_ID).to_numpy(), _grams(suffixes)
+    run = np.flatnonzero(np.r_[True, gram[1:] != gram[:-1]])
+    size = np.diff(np.r_[run, len(gram)])
+    open_runs = (size > 2) & (np.minimum.reduceat(doc, run) < np.maximum.reduceat(doc, run))
+    suffixes = suffixes.take(pa.array(np.flatnonzero(np.repeat(open_runs, size)))).combine_chunks()
+    doc = suffixes["doc_id"].fill_null(NO_ID).to_numpy()
+    keys, exists = _windows(suffixes)
+    least, most, partner = np.full(len(doc), REACH), np.zeros(len(doc), np.int64), np.full(len(doc), -1)
+    for k in range(REACH + 1):
+        rows = np.flatnonzero(exists[:, k])
+        if not len(rows):
+            continue
+        rows = rows[np.lexsort((doc[rows], keys[rows, k]))]
+        key, of = keys[rows, k], doc[rows]
+        new = np.r_[True, key[1:] != key[:-1]]
+        first, group = np.flatnonzero(new), np.cumsum(new) - 1
+        # The smallest document of each window, and the next one for that document itself.
+        smallest = of == of[first][group]
+        second = np.minimum.reduceat(np.where(smallest, len(rows), np.arange(len(rows))), first)[group]
+        shared = second < len(rows)
+        other = rows[np.where(smallest, second, first[group])[shared]]
+        rows = rows[shared]
+        least[rows], most[rows] = np.minimum(least[rows], k), k
+        partner[rows] = np.where((partner[rows] < 0) | (doc[other] < doc[partner[rows]]), other, partner[rows])
+    found = np.flatnonzero(partner >= 0)
+    position = suffixes["position"].to_numpy()[found]
+    return pa.table(
+        {
+            "doc_id": suffixes["doc_id"].take(pa.array(found)),
+            "start": pa.array((position - most[found]).astype(np.int32)),
+            "end": pa.array((position - least[found] + PASSAGE_WORDS).astype(np.int32)),
+            "other_id": suffixes["doc_id"].take(pa.array(partner[found])),
+        }
+    )
+
+
+def _match_sorted(batches: Iterator[pa.RecordBatch], crowd: int) -> Iterator[pa.RecordBatch]:
+    """Compare the suffixes in one stretch of the sorted ones.
+
+    Suffixes whose first words may go on in another stretch, or are too common for one task, are
+    returned as they are, for the comparison across the cluster.
+    """
+    kept = crowded = None
+    schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int32()), ("end", pa.int32()), ("other_id", pa.int64()), ("suffix", pa.binary()), ("position", pa.int32()), ("before", pa.binary())])
 
     def out(table: pa.Table) -> Iterator[pa.RecordBatch]:
         n = table.num_rows
         columns = [table[f.name] if f.name in table.column_names else pa.nulls(n, f.type) for f in schema]
         yield from pa.table(columns, schema=schema).to_batches()
 
-    def edge(table: pa.Table, at: int) -> pa.Table:
-        return table.slice(at, 1).append_column("part", pa.array([part], pa.int32()))
-
     for batch in batches:
         if not batch.num_rows:
             continue
-        here = pa.Table.from_batches([batch]).combine_chunks()
-        if first is None:
-            first = True
-            yield from out(edge(here, 0))
-        # The last run of one document from the batch before may still find its partner here.
-        table = here if kept is None else pa.concat_tables([kept, here]).combine_chunks()
-        doc = table["doc_id"].fill_null(-1).to_numpy()
-        yield from out(_compare(table, *_neighbours(doc)))
-        changes = np.flatnonzero(doc[1:] != doc[:-1])
-        kept = table.slice(int(changes[-1]) if len(changes) else max(0, len(doc) - 1000))
+        here = pa.Table.from_batches([batch])
+        table = (here if kept is None else pa.concat_tables([kept, here])).combine_chunks()
+        gram, kept = _grams(table), None
+        if crowded is None:
+            crowded = gram[0]
+        head = int(np.searchsorted(gram, crowded, "right"))
+        yield from out(table.slice(0, head))
+        if head == len(gram):
+            continue
+        last = int(np.searchsorted(gram, gram[-1]))
+        if last > head:
+            whole = table.slice(head, last - head).combine_chunks()
+            yield from out(_compare(whole, *_neighbours(whole["doc_id"].fill_null(NO_ID).to_numpy())))
+            yield from out(_compare_windows(whole))
+        kept = table.slice(last)
+        if kept.num_rows > crowd:
+            yield from out(kept)
+            kept, crowded = None, gram[-1]
     if kept is not None:
-        yield from out(edge(kept, kept.num_rows - 1))
+        yield from out(kept)
+
+
+def _match_crowded(suffixes: DataFrame) -> DataFrame:
+    """Matches among suffixes of any number, by the hashes of the windows around them.
+
+    Suffixes with the same words all around count as one until the end, so copies of a document
+    add nothing to the windows.
+    """
+    suffixes = suffixes.withColumn("doc", F.coalesce("doc_id", F.lit(int(NO_ID)))).withColumn("context", F.xxhash64("suffix", "before"))
+    contexts = suffixes.groupBy("context", "suffix", "before").agg(F.min("doc").alias("smallest"), F.max("doc").alias("largest"))
+
+    def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            keys, exists = _windows(pa.Table.from_batches([batch]).combine_chunks())
+            row, back = np.nonzero(exists)
+            of = batch.select(["context", "smallest", "largest"]).take(pa.array(row))
+            columns = [pa.array(keys[row, back].view(np.int64)), of["context"], pa.array(back.astype(np.int32)), of["smallest"], of["largest"]]
+            yield pa.RecordBatch.from_arrays(columns, ["window", "context", "back", "smallest", "largest"])
+
+    windows = cut_lineage(map_arrow(contexts, step, WINDOW), "passage-windows")
+    ends = F.min("smallest").alias("smallest"), F.max("largest").alias("largest")
+    shared = windows.groupBy("window").agg(*ends).where("smallest < largest")
+    reach = F.min("back").alias("least"), F.max("back").alias("most")
+    spans = windows.select("window", "context", "back").join(shared, "window").groupBy("context").agg(*reach, *ends)
+    # Stored apart from the join, which can then split a context that very many documents have.
+    spans = cut_lineage(spans, "shared-contexts")
+    other = F.when(F.col("doc") == F.col("smallest"), F.col("largest")).otherwise(F.col("smallest"))
+    return suffixes.join(spans, "context").select(
+        "doc_id",
+        (F.col("position") - F.col("most")).alias("start"),
+        (F.col("position") - F.col("least") + PASSAGE_WORDS).alias("end"),
+        F.when(other != int(NO_ID), other).alias("other_id"),
+    )
 
 
-def find_repeats(docs: DataFrame) -> DataFrame:
+def find_repeats(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     """doc_id, start, end, n_words and other_id of every repeated passage in ``docs`` (doc_id, text).
 
     A passage is a stretch of words (``start`` up to ``end``, counted from 0) covered by matches
     of at least 50 words with other documents; ``other_id`` is the smallest of those.  Words are
     separated by white space and compared after lower-casing A-Z.  Null, empty and shorter texts
     hold no passage, nor do documents without a repeat, and rows of equal doc_id are one document.
+    ``crowd`` limits how many suffixes with the same first words one task holds, not the result.
     """
     spark = docs.sparkSession
 
@@ -181,14 +289,9 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     # The document is part of the order, so that a passage of very many documents is spread too.
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     array = kept.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-    matches = cut_lineage(map_arrow(array, _match_sorted, MATCH), "suffix-matches")
-    # Two suffixes for each stretch of the sorted array, whatever its length.
-    edges = matches.where(F.col("part").isNotNull()).toArrow().sort_by([("part", "ascending"), ("suffix", "ascending"), ("doc_id", "ascending"), ("position", "ascending")]).combine_chunks()
-    between = np.flatnonzero(np.diff(edges["part"].to_numpy()) > 0)
-    across = _compare(edges, between, between + 1)
-    found = matches.where(F.col("part").isNull()).select("doc_id", "start", "end", "other_id")
-    if across.num_rows:
-        found = found.union(spark.createDataFrame(across).select(*found.columns))
+    matches = cut_lineage(map_arrow(array, lambda batches: _match_sorted(batches, crowd), MATCH), "suffix-matches")
+    found = matches.where("start IS NOT NULL").select("doc_id", "start", "end", "other_id")
+    found = found.union(_match_crowded(matches.where("start IS NULL").select("doc_id", "suffix", "position", "before")))
     in_order = Window.partitionBy("doc_id").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (

@@ -111,6 +111,21 @@ def test_repeated_passages(spark):
     assert sorted(found) == [(0, 70, 130, 1), (1, 30, 90, 0)]
 
 
+@pytest.mark.parametrize("crowd", [20_000, 10])
+def test_passages_that_end_in_a_common_line(spark, crowd):
+    # Made-up texts: 30 pairs share 20 words and a line of 35 that 200 other texts hold as well.
+    line = WORDS[:35]
+
+    def text(i, shared):
+        return " ".join([f"a{i}x{k}" for k in range(60)] + shared + line + [f"{'bcdefghi'[i % 8]}{i}x{k}" for k in range(60)])
+
+    texts = [text(i, [f"p{i // 2}x{k}" for k in range(20)] if i < 60 else []) for i in range(260)]
+    # One text repeats a word so often that its equal suffixes fill several batches; a later one holds it too.
+    texts += [" ".join(["so"] * 30_000), " ".join(WORDS[100:200] + ["so"] * 55)]
+    found = [(r["doc_id"], r["start"], r["end"], r["other_id"]) for r in find_repeats(_docs(spark, texts), crowd).collect()]
+    assert sorted(found) == [(i, 60, 115, i ^ 1) for i in range(60)] + [(260, 0, 30_000, 261), (261, 100, 155, 260)]
+
+
 def test_mix_reaches_targets(spark):
     texts = [" ".join(WORDS[: 5 + i % 40]) for i in range(900)] + [None, ""]
     sources = ["a" if i % 3 else "b" for i in range(850)] + ["c"] * 50 + [None, None]
