@@ -17,10 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assocflow.llm.ragged import Block, ByteHashes, mix, ranges, sentence_starts, split_words, text_blocks
-from assocflow.llm.tables import about, documents, held_out, map_arrow
+from assocflow.llm.tables import documents, held_out, map_arrow
 
-#: Labelled documents that the model is fitted on, at most (about).
+#: Labelled documents that the model is fitted on (about), shared equally among the languages.
 TRAINING_DOCUMENTS = 800
+#: However many languages there are, each may have so many of them.
+LANGUAGE_DOCUMENTS = 200
 FEATURES = 1 << 18
 #: Longer sentences are labelled in stretches of so many words.
 CHAIN_WORDS = 48
@@ -184,8 +186,17 @@ def fit_languages(texts: pa.Array, labels: list[str]) -> LanguageModel:
 
 
 def train_languages(docs: DataFrame, limit: int = TRAINING_DOCUMENTS) -> LanguageModel:
-    """Fit on about ``limit`` documents of known language outside the held-out fifth."""
-    known = about(docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out()), limit)
+    """Fit on documents of known language outside the held-out fifth.
+
+    Each language has its own sample: all its documents, or about as many as its equal part of
+    ``limit`` (``LANGUAGE_DOCUMENTS`` at least).  So a rare language is learned in a table of any size.
+    """
+    known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out())
+    sizes = known.groupBy("lang").count().toArrow()
+    most = max(LANGUAGE_DOCUMENTS, limit // max(1, sizes.num_rows))
+    shares = docs.sparkSession.createDataFrame([(lang, most / n) for lang, n in zip(*sizes.to_pydict().values())], "lang string, share double")
+    place = F.pmod(F.xxhash64(F.lit(0), "doc_id"), F.lit(1 << 30)) / float(1 << 30)
+    known = known.join(F.broadcast(shares), "lang").where(place < F.col("share"))
     sample = known.select("lang", "text").toArrow()
     return fit_languages(sample["text"].combine_chunks(), sample["lang"].to_pylist())
 

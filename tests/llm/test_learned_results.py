@@ -19,6 +19,16 @@ def test_languages(spark, sf001):
     assert [odd[i]["lang_pred"] == "und" for i in (1, 2, 3, 4)] == [True, True, True, False]
 
 
+def test_a_rare_language_is_learned_from_a_large_table(spark):
+    # Made-up languages: five documents of the third among 200,000 of the others.
+    lang = "CASE WHEN id % 40000 = 7 THEN 'cc' WHEN id % 2 = 0 THEN 'aa' ELSE 'bb' END"
+    text = "CASE lang WHEN 'aa' THEN 'balo bami bunata' WHEN 'bb' THEN 'kerit kestor kilin' ELSE 'zhuvo zhyxa zhowu' END"
+    docs = spark.range(200_000).selectExpr("id AS doc_id", f"{lang} AS lang").selectExpr("*", f"{text} AS text")
+    some = docs.where("lang = 'cc' OR doc_id < 20")
+    found = {r["doc_id"]: r["lang_pred"] for r in identify_languages(some, train_languages(docs)).collect()}
+    assert found == {r["doc_id"]: r["lang"] for r in some.collect()} and len(found) == 24
+
+
 def test_toxic_sentences_are_found_from_document_labels(spark):
     # Made-up documents in which one word marks a toxic sentence.
     def text(i):
