@@ -10,15 +10,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from assocflow.operators.conv1d import Conv1DModel, fit_conv1d
 from assocflow.operators.dictionary import encode, rank_codes
+from assocflow.operators.exact_trees import ExactTrees, fit_trees
 from assocflow.operators.features import assemble
 from assocflow.operators.joins import lookup_join
 from assocflow.operators.split import split_column, three_way_column
@@ -35,11 +35,9 @@ from assocflow.schema import (
     REGRESSION_TARGET,
     ROW_ID,
 )
-from assocflow.workdir import cut_lineage, spread
+from assocflow.workdir import cut_lineage
 
-TREE_MAX_DEPTH = 30  # the deepest tree MLlib grows
-FOREST_MAX_DEPTH = TREE_MAX_DEPTH
-CLASSIFIER_MAX_DEPTH = 10
+FOREST_TREES = 100
 
 
 def regression_rows(spark: SparkSession, folder: str, prepared: Prepared | None = None) -> DataFrame:
@@ -124,29 +122,21 @@ def missing_effect_prediction_job(spark: SparkSession, folder: str) -> DataFrame
     return predict_missing_effects(associations(spark, folder), prepared, fit_linear(rows.filter(F.col("split") == "train")))
 
 
-def tree_regression_job(spark: SparkSession, folder: str, max_depth: int = TREE_MAX_DEPTH) -> DataFrame:
+def fit_and_score_trees(rows: DataFrame, trees: int, max_depth: int | None = None) -> DataFrame:
+    """Squared-error trees fitted on training rows; row_id, actual and the mean prediction of the test rows."""
+    model = fit_trees(rows.filter(F.col("split") == "train"), "x", "y", ROW_ID, trees, max_depth=max_depth, seed=42)
+    scored = model.predict(rows.filter(F.col("split") == "test"), "x", ROW_ID, "y")
+    return _scored(scored, F.col("prediction"))
+
+
+def tree_regression_job(spark: SparkSession, folder: str, max_depth: int | None = None) -> DataFrame:
     """Squared-error regression tree fitted on training rows, scoring the test rows."""
-    rows = regression_rows(spark, folder)
-    model = DecisionTreeRegressor(featuresCol="vec", labelCol="y", maxDepth=max_depth, seed=42).fit(
-        _vec(rows.filter(F.col("split") == "train"))
-    )
-    return _scored(model.transform(_vec(rows.filter(F.col("split") == "test"))), F.col("prediction"))
+    return fit_and_score_trees(regression_rows(spark, folder), 1, max_depth)
 
 
-def forest_regression_job(spark: SparkSession, folder: str, max_depth: int = FOREST_MAX_DEPTH) -> DataFrame:
+def forest_regression_job(spark: SparkSession, folder: str, max_depth: int | None = None) -> DataFrame:
     """100 bootstrapped squared-error trees, each split free to use every feature, seed 42."""
-    rows = regression_rows(spark, folder)
-    model = RandomForestRegressor(
-        featuresCol="vec",
-        labelCol="y",
-        numTrees=100,
-        featureSubsetStrategy="all",
-        bootstrap=True,
-        subsamplingRate=1.0,
-        maxDepth=max_depth,
-        seed=42,
-    ).fit(_vec(rows.filter(F.col("split") == "train")))
-    return _scored(model.transform(_vec(rows.filter(F.col("split") == "test"))), F.col("prediction"))
+    return fit_and_score_trees(regression_rows(spark, folder), FOREST_TREES, max_depth)
 
 
 def fit_svr(rows: DataFrame) -> LinearSVRModel:
@@ -235,30 +225,22 @@ def linear_svc_job(spark: SparkSession, folder: str) -> DataFrame:
 
 @dataclass
 class TreeFit:
-    model: object
+    model: ExactTrees
     labels: LabelIndex
 
     def predict(self, df: DataFrame) -> DataFrame:
-        scored = self.model.transform(df.withColumn("vec", array_to_vector("features")))
-        scored = scored.withColumn("_p", F.col("prediction").cast("int"))
-        return self.labels.decode(scored, "_p", "predicted")
+        """row_id, label and predicted label of every row."""
+        scored = self.model.predict(df, "features", ROW_ID, "label").withColumn("_p", F.col("prediction").cast("int"))
+        return self.labels.decode(scored, "_p", "predicted").select(ROW_ID, "label", "predicted")
 
 
-def fit_tree_classifier(train: DataFrame, max_depth: int = CLASSIFIER_MAX_DEPTH) -> TreeFit:
+def fit_tree_classifier(train: DataFrame, max_depth: int | None = None) -> TreeFit:
+    """A Gini tree on the features of ``train``, as deep as its rows can be told apart."""
     labels = index_labels(train)
-    meta = {"ml_attr": {"type": "nominal", "num_vals": labels.classes, "name": "y"}}
-    data = labels.encode(train).select(
-        array_to_vector("features").alias("vec"), F.col("y").cast("double").alias("y", metadata=meta)
-    )
-    # Per-node class histograms grow with the number of traits; a larger aggregation budget
-    # lets each pass over the data split more nodes at once.
-    model = DecisionTreeClassifier(
-        featuresCol="vec", labelCol="y", impurity="gini", maxDepth=max_depth, seed=42, leafCol="leaf", maxMemoryInMB=512
-    ).fit(spread(data))
-    return TreeFit(model, labels)
+    return TreeFit(fit_trees(labels.encode(train), "features", "y", ROW_ID, classes=labels.classes, max_depth=max_depth), labels)
 
 
-def tree_classification_job(spark: SparkSession, folder: str, max_depth: int = CLASSIFIER_MAX_DEPTH) -> DataFrame:
+def tree_classification_job(spark: SparkSession, folder: str, max_depth: int | None = None) -> DataFrame:
     """Gini decision tree fitted on training rows; test rows labelled."""
     rows = classification_rows(spark, folder)
     fit = fit_tree_classifier(rows.filter(F.col("split") == "train"), max_depth)
@@ -267,8 +249,7 @@ def tree_classification_job(spark: SparkSession, folder: str, max_depth: int = C
 
 def leaf_profile(fit: TreeFit, train: DataFrame) -> DataFrame:
     """Per leaf and training label: rows, the leaf's rows and its Gini impurity."""
-    leaves = fit.model.transform(train.withColumn("vec", array_to_vector("features")))
-    counts = leaves.groupBy(F.col("leaf").cast("int").alias("leaf"), "label").agg(F.count(F.lit(1)).alias("rows"))
+    counts = fit.model.leaves(train, "features", "label").groupBy("leaf", "label").agg(F.count(F.lit(1)).alias("rows"))
     per_leaf = Window.partitionBy("leaf")
     share = F.col("rows") / F.col("leaf_rows")
     return (
@@ -278,7 +259,7 @@ def leaf_profile(fit: TreeFit, train: DataFrame) -> DataFrame:
     )
 
 
-def tree_leaf_profile_job(spark: SparkSession, folder: str, max_depth: int = CLASSIFIER_MAX_DEPTH) -> DataFrame:
+def tree_leaf_profile_job(spark: SparkSession, folder: str, max_depth: int | None = None) -> DataFrame:
     """Training rows, trait mix and Gini impurity of every leaf of the fitted trait tree."""
     rows = classification_rows(spark, folder)
     train = rows.filter(F.col("split") == "train")
