@@ -3,17 +3,17 @@
 A document is the set of its word shingles.  Minima of 160 hash functions over that set form 32
 band keys; documents that share one are candidates.  Only the low four bits of each minimum are
 kept beyond that, packed into 10 integers: comparing them by bit counts, corrected for chance
-agreement, estimates a pair's similarity and sorts out most false candidates.  Links are
-confirmed on the full sets of shingles.
+agreement, estimates a pair's similarity and sorts out most false candidates.  What is left
+falls into families, and links within these are confirmed on the full sets of shingles.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from assocflow.llm.components import connect
@@ -31,10 +31,11 @@ BITS = 4
 PER_LONG = 64 // BITS
 #: How far below the limit an estimate may lie: five standard errors over all hash functions.
 MARGIN = 5 * (0.8 * 0.2 / HASHES) ** 0.5
-#: So many members outside a bucket's largest component are each compared with the whole bucket.
-FEW = 32
-#: Buckets with more of them are dealt into smaller ones so many times over.
-SPLITS = 4
+LOWEST_BITS = np.uint64(sum(1 << (BITS * k) for k in range(PER_LONG)))
+#: Members of buckets that one task compares by their bits.
+TASK_MEMBERS = 50_000
+#: Shingles that one task takes to confirm links; larger families are dealt into blocks.
+TASK_SHINGLES = 1_000_000
 
 _FACTORS = (mix(np.arange(1, HASHES + 1)) | np.uint64(1)).astype(np.uint32)[:, None]
 _SHIFTS = mix(np.arange(1001, HASHES + 1001)).astype(np.uint32)[:, None]
@@ -113,56 +114,190 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
     return found.select("doc_id", "n_shingles", F.col("digest")[0].alias("d0"), F.col("digest")[1].alias("d1"), "bands", "bits")
 
 
-def estimate(a: str, b: str):
-    """Similarity of two sets from their packed bits.
+def estimates(one: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """Similarity of one packed signature to each of many.
 
     Unequal groups of bits leave a one in their lowest place, which bit counts add up.  Groups
     of unequal minima agree by chance once in 2**BITS, and the estimate corrects for that.
     """
-    lowest = F.lit(sum(1 << (BITS * k) for k in range(PER_LONG)))
+    both = bits ^ one
+    both |= both >> np.uint64(2)
+    both |= both >> np.uint64(1)
+    differ = np.bitwise_count(both & LOWEST_BITS).sum(axis=1)
+    return 1 - differ / HASHES / (1 - 2.0**-BITS)
 
-    def unequal(x, y):
-        both = x.bitwiseXOR(y)
-        for shift in (2, 1):
-            both = both.bitwiseOR(F.shiftrightunsigned(both, shift))
-        return F.bit_count(both.bitwiseAND(lowest))
 
-    differ = F.aggregate(F.zip_with(a, b, unequal), F.lit(0), lambda n, k: n + k.cast("int"))
-    return 1 - differ / HASHES / (1 - 2.0**-BITS)
+def groups_of(rows: int, near: Callable[[int], np.ndarray], label: np.ndarray | None = None, asked: np.ndarray | None = None) -> np.ndarray:
+    """A label for each row; rows that links lead to share one.  ``near`` marks the rows linked to one.
+
+    Links within a group no longer matter, and of any two groups one is not the largest.  So only
+    rows outside the largest group are compared with all others, and large families end early.
+    ``label`` holds groups known before, and only ``asked`` rows are compared where given.
+    """
+    label = np.arange(rows) if label is None else label.copy()
+    waiting = np.ones(rows, bool) if asked is None else asked.copy()
+    sizes = np.bincount(label, minlength=rows)
+    while True:
+        left = np.flatnonzero(waiting & (label != sizes.argmax()))
+        if not len(left):
+            return label
+        row = left[0]
+        waiting[row] = False
+        joined = np.unique(label[near(row)])
+        if len(joined) and (len(joined) > 1 or joined[0] != label[row]):
+            label[np.isin(label, joined)] = label[row]
+            sizes = np.bincount(label, minlength=rows)
+
+
+def similar_sets(sizes: np.ndarray, shingles: np.ndarray) -> Callable[[int], np.ndarray]:
+    """A function that marks the sets as similar to one of them as SIMILARITY asks for.
+
+    ``shingles`` holds the sets one after the other.  Texts of a family differ little from its core,
+    the shingles that most of them have, so only what each has beyond the core or lacks of it is
+    compared.  Two sets differ where exactly one of them departs from the core.
+    """
+    rows = len(sizes)
+    owner = np.repeat(np.arange(rows), sizes)
+    number, count = np.unique(shingles, return_inverse=True, return_counts=True)[1:]
+    core = np.flatnonzero(count * 2 > rows)
+    place = np.full(len(count), -1)
+    place[core] = np.arange(len(core))
+    inside = place[number] >= 0
+    lacks = np.ones((rows, len(core)), bool)
+    lacks[owner[inside], place[number[inside]]] = False
+    lacking, lacked = np.nonzero(lacks)
+    owner, number = np.r_[owner[~inside], lacking], np.r_[number[~inside], core[lacked]]
+    order = np.argsort(owner, kind="stable")
+    owner, number = owner[order], number[order]
+    departs = np.bincount(owner, minlength=rows)
+    ends = np.cumsum(departs)
+    marked = np.zeros(len(count), bool)
+
+    def near(row: int) -> np.ndarray:
+        own = number[ends[row] - departs[row] : ends[row]]
+        marked[own] = True
+        alike = np.bincount(owner[marked[number]], minlength=rows)
+        marked[own] = False
+        differ = departs[row] + departs - 2 * alike
+        return (100 - SIMILARITY) * (sizes[row] + sizes) >= (100 + SIMILARITY) * differ
+
+    return near
+
+
+def _edges(ids: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest id of each group beside every other one."""
+    order = np.lexsort((ids, label))
+    first = np.flatnonzero(np.r_[True, np.diff(label[order]) != 0])
+    least = np.repeat(ids[order][first], np.diff(np.r_[first, len(order)]))
+    other = least != ids[order]
+    return least[other], ids[order][other]
+
+
+def _runs(keys: np.ndarray) -> Iterator[slice]:
+    """Stretches of equal keys with more than one row."""
+    starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1], True])
+    return (slice(a, b) for a, b in zip(starts[:-1].tolist(), starts[1:].tolist()) if b - a > 1)
+
+
+def _as_edges(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.Table:
+    a, b = (np.concatenate([np.empty(0, np.int64), *(pair[side] for pair in found)]) for side in (0, 1))
+    return pa.table({"a": a, "b": b})
+
+
+def _families(classes: DataFrame) -> DataFrame:
+    """Groups (id, component) within which all links lie: classes that share a bucket and look alike."""
+    ids = classes.select("id", F.explode("bands").alias("band"))
+    shared = ids.withColumn("members", F.count("*").over(Window.partitionBy("band"))).where("members > 1")
+    shared = cut_lineage(shared.select("band", "id"), "shared-buckets")
+    tasks = shared.count() // TASK_MEMBERS + 1
+    members = shared.join(classes.select("id", "n_shingles", "bits"), "id").withColumn("task", F.pmod("band", F.lit(tasks)))
+
+    def step(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("band", "ascending"), ("id", "ascending")]).combine_chunks()
+        ids, sizes = table["id"].to_numpy(), table["n_shingles"].to_numpy()
+        bits = table["bits"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(table), -1)
+        found = []
+        for run in _runs(table["band"].to_numpy()):
+            n, own = sizes[run], bits[run]
+
+            def near(row: int) -> np.ndarray:
+                fits = np.minimum(n, n[row]) * 100 >= np.maximum(n, n[row]) * SIMILARITY
+                return fits & (estimates(own[row], own) >= SIMILARITY / 100 - MARGIN)
+
+            found.append(_edges(ids[run], groups_of(len(n), near)))
+        return _as_edges(found)
+
+    return connect(members.groupBy("task").applyInArrow(step, "a long, b long").distinct())
+
+
+def _confirmed(members: DataFrame) -> DataFrame:
+    """Links (a, b) between the sets that meet in a task and a family; one link joins a group to its smallest id.
+
+    ``members`` has id, shingles, family, task, the group ``known`` of each and whether it is
+    ``asked``, that is, compared with all others.
+    """
 
+    def step(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("family", "ascending"), ("id", "ascending")]).combine_chunks()
+        ids, known, asked = (table[c].to_numpy() for c in ("id", "known", "asked"))
+        sets = table["shingles"].combine_chunks()
+        sizes = sets.value_lengths().to_numpy().astype(np.int64)
+        flat, ends = sets.flatten().to_numpy(), np.cumsum(sizes)
+        found = []
+        for run in _runs(table["family"].to_numpy()):
+            near = similar_sets(sizes[run], flat[ends[run.start] - sizes[run.start] : ends[run.stop - 1]])
+            label = groups_of(run.stop - run.start, near, np.unique(known[run], return_inverse=True)[1], asked[run])
+            found.append(_edges(ids[run], label))
+        return _as_edges(found)
 
-def _promising(pairs: DataFrame, classes: DataFrame) -> DataFrame:
-    """Pairs (a, b) that the set sizes and the estimate leave possible, with the estimate."""
-    left = classes.select(F.col("id").alias("a"), F.col("n_shingles").alias("n_a"), F.col("bits").alias("bits_a"))
-    right = classes.select(F.col("id").alias("b"), F.col("n_shingles").alias("n_b"), F.col("bits").alias("bits_b"))
-    sizes = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * SIMILARITY
-    near = pairs.join(left, "a").join(right, "b").where(sizes).withColumn("estimate", estimate("bits_a", "bits_b"))
-    return near.where(F.col("estimate") >= SIMILARITY / 100 - MARGIN).select("a", "b", "estimate")
+    return members.groupBy("task").applyInArrow(step, "a long, b long")
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs whose full shingle sets are as similar as asked for.
+def _components(sets: DataFrame) -> DataFrame:
+    """Groups (id, component) that confirmed links lead to, from ``sets`` (id, family, shingles).
 
-    The sets of both sides meet under the pair, so a document with many partners makes no large task.
+    A family that fits one task is settled there.  A larger one is dealt into blocks, then the
+    blocks' groups are joined by comparing their first members, and at last all members outside
+    the largest group are compared with the whole family.
     """
-    pairs = cut_lineage(pairs.select("a", "b"), "pairs")
-    left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a"))
-    right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b"))
-    shared = F.size(F.array_intersect("of_a", "of_b"))
-    union = F.size("of_a") + F.size("of_b") - F.col("shared")
-    both = pairs.join(left, "a").join(pairs.join(right, "b"), ["a", "b"])
-    return both.withColumn("shared", shared).where(F.col("shared") * 100 >= union * SIMILARITY).select("a", "b")
-
-
-def _labelled(rows: DataFrame, labels: DataFrame | None, *names: str) -> DataFrame:
-    """Add to each named id column the component found for it so far (its own id at first)."""
-    for name in names:
-        if labels is None:
-            rows = rows.withColumn(f"{name}_in", F.col(name))
-        else:
-            of = labels.select(F.col("id").alias(name), F.col("component").alias("_found"))
-            rows = rows.join(of, name, "left").withColumn(f"{name}_in", F.coalesce("_found", name)).drop("_found")
-    return rows
+    n = F.sum(F.size("shingles"))
+    families = cut_lineage(sets.groupBy("family").agg(F.ceil(n / TASK_SHINGLES).alias("blocks"), n.alias("n")), "families")
+    tasks = (families.agg(F.sum("n")).first()[0] or 0) // TASK_SHINGLES + 1
+    dealt = sets.join(families.select("family", "blocks"), "family").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
+    together = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("family"), F.lit(tasks))).otherwise(F.xxhash64("family", "block"))
+    alone = {"known": F.col("id"), "asked": F.lit(True)}
+    labels = connect(_confirmed(dealt.withColumns(alone | {"task": together})))
+    large = dealt.where("blocks > 1")
+    if families.where("blocks > 1").isEmpty():
+        return labels
+
+    def known() -> DataFrame:
+        found = large.join(labels, "id", "left")
+        return found.withColumn("known", F.coalesce("component", "id")).drop("component")
+
+    first = known().where("id = known").withColumn("asked", F.lit(True))
+    few = first.groupBy("family").agg(F.ceil(n / TASK_SHINGLES).alias("shares"))
+    first = first.join(few, "family").withColumn("task", F.xxhash64("family", F.pmod(F.xxhash64("id"), F.col("shares"))))
+    labels = join_groups(labels, _confirmed(first))
+
+    sizes = known().groupBy("family", "known").agg(F.count("*").alias("rows"), n.alias("n"))
+    main = sizes.groupBy("family").agg(F.max_by("known", "rows").alias("main"), F.sum("n").alias("n"), F.max_by("n", "rows").alias("n_main"))
+    # As many blocks of outsiders as needed; every other member visits each of them.
+    main = main.select("family", "main", F.ceil((F.col("n") - F.col("n_main")) / TASK_SHINGLES).alias("outer")).where("outer > 0")
+    rows = known().join(main, "family").withColumn("outside", F.col("known") != F.col("main"))
+    own = F.when(F.col("outside"), F.pmod(F.xxhash64("id"), F.col("outer")))
+    visits = rows.withColumns({"own": own, "visited": F.explode(F.sequence(F.lit(0), F.col("outer") - 1))})
+    # An outsider is asked in its own block of outsiders, once in each block of the family.
+    guests = visits.withColumn("spread", F.when(F.col("own") == F.col("visited"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("block")))
+    met = guests.withColumn("at", F.explode("spread")).withColumns(
+        {"asked": F.coalesce(F.col("own") == F.col("visited"), F.lit(False)), "task": F.xxhash64("family", "visited", "at")}
+    )
+    return join_groups(labels, _confirmed(met))
+
+
+def join_groups(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """Groups (id, component) after further links."""
+    return connect(labels.select(F.col("component").alias("a"), F.col("id").alias("b")).union(links.select("a", "b")))
 
 
 def link_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -174,14 +309,10 @@ def link_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) ->
     null included, have an empty set and stay alone.  Rows of equal doc_id get their own
     ``n_shingles``; one without doc_id is grouped only with documents of the same set.
 
-    Equal sets count as one from the start, and no large group is expanded into its pairs.  The
-    members of a bucket are compared with its smallest member.  Where that leaves several
-    components and few members lie outside the largest, these are compared with the whole bucket.
-    Other buckets are dealt by further minima into smaller ones, four times over, until few are
-    left outside in each.  In every turn one drawn member is compared with all others of its bucket
-    and leaves it, so buckets that no minimum can split end as well.  A link at the limit outlives
-    a turn in some smaller bucket with a probability of 0.9 for each bucket that both documents
-    share, and they share about ten.
+    Equal sets count as one from the start.  Within buckets, packed bits tell which classes may be
+    alike; these form families, whose full sets then meet and are compared exactly.  Tasks return
+    one row a member, never pairs.  A pair at the limit is missed if it shares no bucket, about
+    once in 300,000, and else found.
     """
     signed = cut_lineage(signatures(docs, shingle_words), "signatures")
     key = ["n_shingles", "d0", "d1"]
@@ -191,39 +322,9 @@ def link_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) ->
         .agg(F.coalesce(F.min("doc_id"), F.first("d0")).alias("id"), F.first("bands").alias("bands"), F.first("bits").alias("bits")),
         "shingle-classes",
     )
-    buckets = classes.select("id", F.explode("bands").alias("band"))
-    shared = buckets.groupBy("band").agg(F.min("id").alias("center"), F.count("*").alias("members")).where("members > 1")
-    # One row a class, with its shared buckets: at most one for each band.
-    buckets = buckets.join(shared, "band").groupBy("id").agg(F.collect_list(F.struct("band", "center", "members")).alias("shared"))
-    buckets = cut_lineage(buckets, "buckets")
-    starred = buckets.select(F.explode(F.array_distinct("shared.center")).alias("a"), F.col("id").alias("b")).where("a != b")
-    pairs = cut_lineage(_promising(starred, classes), "candidates")
-
-    # Compare each document with its likeliest partner first: most other pairs are then settled.
-    likeliest = pairs.groupBy("b").agg(F.max_by("a", "estimate").alias("a"))
-    sets = _sets(docs, pairs, shingle_words)
-    labels = connect(_confirmed(likeliest, sets))
-    links = _confirmed(_labelled(pairs, labels, "a", "b").where("a_in != b_in").join(likeliest, ["a", "b"], "left_anti"), sets)
-    labels = _merge(labels, links)
-
-    # What may remain are links between different components that share a bucket.
-    left = buckets.select(F.inline("shared"), "id").where("members > 2").select(F.col("band").alias("bucket"), "id")
-    compared = pairs.select("a", "b")
-    turn = 0
-    while True:
-        left = _still_open(_labelled(left, labels, "id"), classes, turn)
-        between = cut_lineage(_across(left).join(compared, ["a", "b"], "left_anti"), "candidates")
-        compared = compared.union(between)
-        links = cut_lineage(_confirmed(between, _sets(docs, between, shingle_words)), "links")
-        if not links.isEmpty():
-            labels = _merge(labels, links)
-        left = left.where(~F.col("compared") & (F.col("outside") > FEW))
-        if left.isEmpty():
-            break
-        left = _finer(left, turn)
-        turn += 1
-
-    component = _labelled(classes.select(*key, "id"), labels, "id").select(*key, F.col("id_in").alias("component"))
+    families = _families(classes)
+    labels = _components(_sets(docs, families.withColumnRenamed("component", "family"), shingle_words))
+    component = classes.select(*key, "id").join(labels, "id", "left").select(*key, F.coalesce("component", "id").alias("component"))
     # Documents with an empty set find no class and stay alone.
     return signed.select("doc_id", *key).join(component, key, "left").select(
         "doc_id",
@@ -234,73 +335,20 @@ def link_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) ->
     ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
-def _still_open(members: DataFrame, classes: DataFrame, turn: int) -> DataFrame:
-    """Members of the buckets that hold several components, with their bits.
-
-    ``outside`` counts a bucket's members beyond its largest component.  ``compared`` marks those
-    to compare with all the bucket: the ones outside where they are few, else one drawn member.
-    """
-    drawn = F.min(F.struct(F.xxhash64("id", F.lit(turn)), "id")).alias("drawn")
-    parts = members.groupBy("bucket", "id_in").agg(F.count("*").alias("n"), drawn)
-    main = F.max(F.struct("n", "id_in")).alias("main")
-    whole = parts.groupBy("bucket").agg(main, F.sum("n").alias("n"), F.min("drawn").getField("id").alias("drawn"))
-    whole = whole.withColumn("outside", F.col("n") - F.col("main.n")).where("outside > 0")
-    compared = F.when(F.col("outside") <= FEW, F.col("id_in") != F.col("main.id_in")).otherwise(F.col("id") == F.col("drawn"))
-    found = members.join(whole, "bucket").select("bucket", "id", "id_in", "outside", compared.alias("compared"))
-    return cut_lineage(found.join(classes.select("id", "n_shingles", "bits"), "id"), "open-buckets")
-
-
-def _across(members: DataFrame) -> DataFrame:
-    """Promising pairs (a, b) of the members to compare with those of other components in their bucket."""
-    x, y = members.where("compared").alias("x"), members.alias("y")
-    low, high = F.least("x.n_shingles", "y.n_shingles"), F.greatest("x.n_shingles", "y.n_shingles")
-    near = (low * 100 >= high * SIMILARITY) & (estimate("x.bits", "y.bits") >= SIMILARITY / 100 - MARGIN)
-    found = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.id_in") != F.col("y.id_in")) & near)
-    return found.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
-
-
-def _finer(members: DataFrame, turn: int) -> DataFrame:
-    """Deal the members of each bucket into smaller ones, several times over, each by four more minima.
-
-    Each bucket has its own choice of minima, so a pair gets new chances in every bucket it shares.
-    """
-    words, mask = range(HASHES // PER_LONG), F.lit((1 << 4 * BITS) - 1)
-    fours = [F.shiftrightunsigned(F.col("bits")[w], at).bitwiseAND(mask) for w in words for at in range(0, 64, 4 * BITS)]
-    keys = []
-    for k in range(SPLITS):
-        place = F.pmod(F.xxhash64("bucket", F.lit(turn)) + k, F.lit(len(fours))).cast("int")
-        keys.append(F.xxhash64("bucket", place, F.get("fours", place)))
-    members = members.withColumn("fours", F.array(*fours))
-    return members.select(F.explode(F.array(*keys)).alias("bucket"), "id")
-
-
-def _sets(docs: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
-    """id and shingles of every class that takes part in a pair, made from its document's text."""
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+def _sets(docs: DataFrame, families: DataFrame, size: int) -> DataFrame:
+    """id, family and shingles of every class that may be linked, made from its document's text."""
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column("text")):
                 sets = shingle_sets(block, size)
                 ends = np.cumsum([len(s) for s in sets])
-                flat = pa.array(np.concatenate(sets).view(np.int64))
-                lists = pa.ListArray.from_arrays(pa.array(np.r_[0, ends].astype(np.int32)), flat)
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(block.first, block.rows), lists], ["id", "shingles"])
+                lists = pa.ListArray.from_arrays(pa.array(np.r_[0, ends].astype(np.int32)), pa.array(np.concatenate(sets).view(np.int64)))
+                own = [batch.column(name).slice(block.first, block.rows) for name in ("doc_id", "family")]
+                yield pa.RecordBatch.from_arrays([*own, lists], ["id", "family", "shingles"])
 
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
-    return cut_lineage(map_arrow(texts, step, "id long, shingles array<long>"), "shingle-sets")
-
-
-def _merge(labels: DataFrame, links: DataFrame) -> DataFrame:
-    """Labels after further links between components."""
-    between = cut_lineage(_labelled(links, labels, "a", "b").select(F.col("a_in").alias("a"), F.col("b_in").alias("b")), "links")
-    if between.isEmpty():
-        return labels
-    joined = connect(between)
-    moved = labels.join(joined.select(F.col("id").alias("component"), F.col("component").alias("_new")), "component", "left")
-    moved = moved.select("id", F.coalesce("_new", "component").alias("component"))
-    # A component of a single document had no label yet.
-    return cut_lineage(moved.union(joined.join(labels, "id", "left_anti")), "labels")
+    texts = docs.select("doc_id", "text").join(families.withColumnRenamed("id", "doc_id"), "doc_id")
+    return cut_lineage(map_arrow(texts.select("doc_id", "family", "text"), step, "id long, family long, shingles array<long>"), "shingle-sets")
 
 
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
