@@ -157,8 +157,11 @@ def _edges(hit: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(hit & ~np.r_[False, linked]), np.flatnonzero(hit & ~np.r_[linked, False])
 
 
-def _search(found: DataFrame, search: WindowSearch) -> DataFrame:
-    """Add the windows of one part of the benchmark to what was ``found`` before."""
+def _search(found: DataFrame, search: WindowSearch, final: bool) -> DataFrame:
+    """Add the windows of one part of the benchmark to what was ``found`` before.
+
+    The texts are returned only if another part follows, which has to read them again.
+    """
     shared = found.sparkSession.sparkContext.broadcast(search)
     span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
@@ -187,7 +190,7 @@ def _search(found: DataFrame, search: WindowSearch) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [
                         rows.column("doc_id"),
-                        rows.column("text"),
+                        pa.nulls(block.rows, pa.string()) if final else rows.column("text"),
                         pa.array(count.astype(np.int64)),
                         pa.array(spans, span),
                         pa.array([sorted(i) for i in items], pa.list_(pa.string())),
@@ -226,7 +229,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         index = BenchmarkIndex.build(some["item_id"].to_pylist(), some["text"].to_pylist())
         if part:
             found = cut_lineage(found, "contamination")
-        found = _search(found, index.with_prefixes(_frequencies(docs, index)))
+        found = _search(found, index.with_prefixes(_frequencies(docs, index)), part + 1 == parts)
     hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s.end - s.start)
     return found.select("doc_id", "n_words", hit.alias("n_hit"), "spans", "items").select(
         "doc_id",

@@ -43,3 +43,27 @@ def test_stages_decide_on_rows_not_on_identifiers(spark):
 def test_texts_stay_where_no_language_is_known(spark):
     unlabelled = spark.createDataFrame([(i, text, None, "a") for i, text in enumerate([_text(0), "12 34", None, "漢字"])], SCHEMA)
     assert [r["doc_id"] for r in corpus_pipeline.keep_languages(spark, unlabelled, "").orderBy("doc_id").collect()] == [0, 3]
+
+
+def test_stages_pass_on_columns_whose_names_clash(spark, sf0001, monkeypatch):
+    """Every stage on odd rows with made-up extra columns, named like those that the stages work with."""
+    names = ["row_key", "copies", "times", "score", "kept", "component_id", "lang_pred", "hash_"]
+    extra = ", ".join(f"{name} int" for name in names)
+    odd = [(*r, *[3] * len(names)) for r in ROWS + [(20, "", None, None), (21, None, "en", "b"), (22, "a b " * 9000, "en", "a")]]
+    docs = spark.createDataFrame(odd, f"{SCHEMA}, {extra}")
+    columns = docs.columns
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, sf0001)
+        assert docs.columns == columns
+    kept = docs.collect()
+    assert {r["doc_id"] for r in kept} == {None, 7, 8, 9, 22, 2**63 - 1} and all(r["copies"] == 3 for r in kept)
+    written = corpus_pipeline.write_tokens(spark, docs, sf0001).collect()
+    assert len(written) == len(kept) and sorted(r["start"] for r in written)[0] == 0
+    assert corpus_pipeline.keep_languages(spark, docs, sf0001, languages=["xx"]).count() == 0
+
+
+def test_stages_on_an_empty_table(spark, sf0001):
+    docs = spark.createDataFrame([], SCHEMA)
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, sf0001)
+    assert docs.count() == 0
