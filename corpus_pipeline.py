@@ -6,62 +6,67 @@ the stage before it kept, and the folder of tables; its result is stored before
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assocflow.llm.decontamination import find_contamination
 from assocflow.llm.language import identify_languages, train_languages
 from assocflow.llm.mixing import mix_sources
 from assocflow.llm.near_duplicates import link_near_duplicates
-from assocflow.llm.row_keys import ROW_KEY, with_row_keys
+from assocflow.llm.row_keys import free_name, with_row_keys
 from assocflow.llm.token_files import tokenize_documents
 from assocflow.sources.tables import read_table
 from assocflow.workdir import cut_lineage
 
 
-def _by_key(docs: DataFrame) -> DataFrame:
-    """The documents under their row keys: each row is a document of its own."""
-    return docs.withColumn("doc_id", F.col(ROW_KEY))
+def _keyed(docs: DataFrame) -> tuple[DataFrame, DataFrame, str]:
+    """The distinct documents under a new key column, the same with that key as doc_id, and its name.
+
+    Operators decide on the second, where every row is a document of its own.
+    """
+    key = free_name(docs, "row_key")
+    keyed = with_row_keys(docs, key)
+    return keyed, keyed.withColumn("doc_id", F.col(key)), key
 
 
-def _without(docs: DataFrame, marks: DataFrame, rejected: str) -> DataFrame:
-    """The documents whose row key ``marks`` does not reject.  The rejected keys are stored first,
-    so Spark knows their size when it chooses the join."""
-    keys = cut_lineage(marks.where(rejected).select(F.col("doc_id").alias(ROW_KEY)), "rejected")
-    return docs.join(keys, ROW_KEY, "left_anti").select(*docs.columns)
+def _without(docs: DataFrame, marks: DataFrame, rejected: Column | str, key: str) -> DataFrame:
+    """The documents whose key ``marks`` does not reject.  The rejected keys are stored first, so
+    Spark knows their size when it chooses the join."""
+    keys = cut_lineage(marks.where(rejected).select(F.col("doc_id").alias(key)), "rejected")
+    return docs.join(keys, key, "left_anti").drop(key)
 
 
-def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold no letter, the only ones of score 0.
+def keep_languages(spark: SparkSession, docs: DataFrame, folder: str, languages: list[str] | None = None) -> DataFrame:
+    """Drop documents that hold no letter, the only ones of score 0, and those in other ``languages``.
 
-    Others stay, also where no document is labelled and every language is undetermined.
+    Without a list, all languages stay, also where no document is labelled and each is undetermined.
     """
-    docs = with_row_keys(docs)
-    keyed = _by_key(docs)
-    return _without(docs, identify_languages(keyed, train_languages(keyed)), "score = 0")
+    keyed, own, key = _keyed(docs)
+    rejected = F.col("score") == 0
+    if languages is not None:
+        rejected |= ~F.col("lang_pred").isin(languages)
+    return _without(keyed, identify_languages(own, train_languages(own)), rejected, key)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    docs = with_row_keys(docs)
-    return _without(docs, link_near_duplicates(_by_key(docs)), "NOT kept")
+    keyed, own, key = _keyed(docs)
+    return _without(keyed, link_near_duplicates(own), "NOT kept", key)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold passages of the benchmark."""
-    docs = with_row_keys(docs)
-    return _without(docs, find_contamination(_by_key(docs), read_table(spark, folder, "benchmark")), "contaminated")
+    keyed, own, key = _keyed(docs)
+    return _without(keyed, find_contamination(own, read_table(spark, folder, "benchmark")), "contaminated", key)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat or leave out documents so that each source gets its share of the words.
-
-    The result has no row keys, since the copies of a document would share one.
-    """
-    docs = with_row_keys(docs)
-    copies = mix_sources(_by_key(docs)).where("copies > 0").select(F.col("doc_id").alias(ROW_KEY), "copies")
-    repeated = docs.join(copies, ROW_KEY).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-    return repeated.select(*[c for c in docs.columns if c != ROW_KEY])
+    """Repeat or leave out documents so that each source gets its share of the words."""
+    keyed, own, key = _keyed(docs)
+    times = free_name(keyed, "times")
+    each = F.sequence(F.lit(1), F.col("copies").cast("int")).alias(times)
+    copies = mix_sources(own).where("copies > 0").select(F.col("doc_id").alias(key), each)
+    return keyed.join(copies, key).withColumn(times, F.explode(times)).drop(key, times)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
