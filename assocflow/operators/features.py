@@ -9,14 +9,21 @@ numbers as literals, so scoring never shuffles.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assocflow.operators.dictionary import encode
 from assocflow.schema import CATEGORICAL_FIELDS, NUMERIC_FIELDS
+from assocflow.workdir import ship_package
+
+#: Vectors up to this width are multiplied in one built-in expression for each pair of positions.
+NARROW = 32
+RowsOf = Callable[[pa.RecordBatch, int], np.ndarray]
 
 
 def assemble(
@@ -52,10 +59,12 @@ class MinMaxModel:
     def transform(self, df: DataFrame, input_col: str = "features", output: str = "scaled") -> DataFrame:
         parts = []
         for i, (lo, hi) in enumerate(zip(self.mins, self.maxs)):
+            value = element(input_col, i)
             if hi == lo:
-                parts.append(F.lit(0.5))
+                # A missing value stays missing where all others are equal.
+                parts.append(F.when(value.isNull() | F.isnan(value), value).otherwise(0.5))
             else:
-                parts.append((element(input_col, i) - F.lit(lo)) / F.lit(hi - lo))
+                parts.append((value - F.lit(lo)) / F.lit(hi - lo))
         return df.withColumn(output, F.array(*parts))
 
     def to_json(self) -> dict:
@@ -95,6 +104,12 @@ class PCAModel:
         """pc_i = s . v_i, without subtracting the mean."""
         comps = np.asarray(self.components)
         cols = []
+        if len(comps) > NARROW:
+            # An expression for each product would be too long to compile.
+            for i in range(self.k):
+                products = F.zip_with(input_col, F.lit(comps[:, i].tolist()), lambda x, v: x * v)
+                cols.append(F.aggregate(products, F.lit(0.0), lambda total, x: total + x).alias(f"{prefix}{i + 1}"))
+            return cols
         for i in range(self.k):
             terms = [element(input_col, j) * F.lit(float(comps[j, i])) for j in range(comps.shape[0])]
             expr = terms[0]
@@ -125,11 +140,52 @@ def covariance(df: DataFrame, input_col: str, size: int) -> tuple[np.ndarray, in
     return cov, n
 
 
+def _list_rows(batch: pa.RecordBatch, size: int) -> np.ndarray:
+    return batch.column(0).flatten().to_numpy(zero_copy_only=False).reshape(-1, size)
+
+
+def _summed(df: DataFrame, size: int, rows_of: RowsOf, part: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum of the matrices, ``size`` columns wide, that ``part`` makes of each batch of vectors.
+
+    Every task adds up its own; the tasks' matrices are then added row by row on the cluster.
+    """
+
+    def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(part(rows_of(batch, size)) for batch in batches if batch.num_rows)
+        if isinstance(total, np.ndarray):
+            yield pa.RecordBatch.from_arrays([pa.array(range(len(total)), pa.int32()), pa.array(list(total), pa.list_(pa.float64()))], ["i", "v"])
+
+    def add(table: pa.Table) -> pa.Table:
+        rows, at = np.unique(table["i"].to_numpy(), return_inverse=True)
+        total = np.zeros((len(rows), size))
+        np.add.at(total, at, table["v"].combine_chunks().flatten().to_numpy().reshape(-1, size))
+        return pa.table({"i": pa.array(rows, pa.int32()), "v": pa.array(list(total), pa.list_(pa.float64()))})
+
+    ship_package(df.sparkSession)
+    schema = "i int, v array<double>"
+    found = df.mapInArrow(step, schema).groupBy(F.pmod("i", F.lit(64))).applyInArrow(add, schema).toArrow().sort_by("i")
+    return found["v"].combine_chunks().flatten().to_numpy().reshape(-1, size)
+
+
+def wide_covariance(df: DataFrame, size: int, rows_of: RowsOf = _list_rows) -> np.ndarray:
+    """Covariance matrix (divisor n) of vectors of any width: the first column of ``df``, or what
+    ``rows_of`` makes of a batch.  Only the finished matrix reaches the driver."""
+    n = df.count()
+    if not n:
+        return np.zeros((size, size))
+    means = _summed(df, size, rows_of, lambda rows: rows.sum(axis=0, keepdims=True)) / n
+    return _summed(df, size, rows_of, lambda rows: (rows - means).T @ (rows - means)) / n
+
+
 def fit_pca(df: DataFrame, input_col: str = "scaled", k: int | None = None, size: int | None = None) -> PCAModel:
-    """Eigen-decomposition of the covariance matrix; the small matrix is solved on the driver."""
+    """Eigen-decomposition of the covariance matrix; the matrix is solved on the driver."""
     size = size or len(df.select(input_col).first()[0])
-    k = k or size
-    cov, _ = covariance(df, input_col, size)
+    cov = covariance(df, input_col, size)[0] if size <= NARROW else wide_covariance(df.select(input_col), size)
+    return principal_components(cov, k or size)
+
+
+def principal_components(cov: np.ndarray, k: int) -> PCAModel:
+    """The ``k`` largest eigenvectors, each with a positive entry of largest absolute value."""
     vals, vecs = np.linalg.eigh(cov)
     order = np.argsort(vals)[::-1][:k]
     vals, vecs = vals[order], vecs[:, order]

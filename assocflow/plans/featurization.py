@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from assocflow.operators import profile
 from assocflow.operators.clean import select_fields
-from assocflow.operators.diagnostics import pairwise_density
+from assocflow.operators.diagnostics import pairwise_density, pairwise_quantile_density
 from assocflow.operators.dictionary import encode, fit_dictionaries
 from assocflow.operators.features import (
     MinMaxModel,
@@ -214,6 +214,11 @@ def pairwise_density_job(spark: SparkSession, folder: str) -> DataFrame:
     return pairwise_density(cut_lineage(cleaned(spark, folder), "cleaned"), NUMERIC_FIELDS, LABEL, 10)
 
 
+def pairwise_quantile_density_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per trait, counts for every pair of numeric fields in buckets of nearly equal size."""
+    return pairwise_quantile_density(cut_lineage(cleaned(spark, folder), "cleaned"), NUMERIC_FIELDS, LABEL, 10)
+
+
 class FeatureChain:
     """Dictionaries, min-max bounds and components fitted on training rows, saved for reuse."""
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from assocflow.operators.conv1d import Conv1DModel, fit_conv1d
 from assocflow.operators.dictionary import encode, rank_codes
 from assocflow.operators.exact_trees import ExactTrees, fit_trees
-from assocflow.operators.features import assemble
+from assocflow.operators.features import MinMaxModel, assemble, load_json, save_json
 from assocflow.operators.joins import lookup_join
 from assocflow.operators.split import split_column, three_way_column
 from assocflow.operators.svc import fit_one_vs_rest_svc
@@ -100,26 +100,54 @@ def batch_predict_job(spark: SparkSession, folder: str) -> DataFrame:
     return _scored(rows.filter(F.col("split") == "test"), fit.predict())
 
 
-def predict_missing_effects(rows: DataFrame, prepared: Prepared, fit: LinearFit) -> DataFrame:
-    """association_id and predicted effect of every association reported without one.
+@dataclass
+class EffectModel:
+    """Least squares with the dictionaries and bounds behind it: predicts effects from raw fields."""
+
+    dictionary: DataFrame
+    minmax: MinMaxModel
+    fit: LinearFit
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """association_id, actual and predicted effect of every row.
+
+        Texts that the dictionaries don't hold get their reserved code.  A row without one of the
+        other numbers can't be scored and gets NULL.
+        """
+        coded = encode(rows.select(KEY, *FEATURE_ORDER), self.dictionary, CATEGORICAL_FIELDS, reserve_unseen=True)
+        scaled = self.minmax.transform(assemble(coded, drop_invalid=False))
+        x = F.array(*[F.col("scaled").getItem(i) for i in REGRESSION_POSITIONS])
+        scored = scaled.select(KEY, F.col(REGRESSION_TARGET).alias("actual"), x.alias("x")).withColumn("predicted", self.fit.predict())
+        return scored.select(KEY, "actual", F.when(~F.isnan("predicted"), F.col("predicted")).alias("predicted"))
+
+    def save(self, path: str) -> None:
+        self.dictionary.write.mode("errorifexists").parquet(f"{path}/dictionary")
+        numbers = {"minmax": self.minmax.to_json(), "fit": {"intercept": self.fit.intercept, "weights": self.fit.weights}}
+        save_json(self.dictionary.sparkSession, f"{path}/numbers", numbers)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> EffectModel:
+        numbers = load_json(spark, f"{path}/numbers")
+        return cls(spark.read.parquet(f"{path}/dictionary"), MinMaxModel(**numbers["minmax"]), LinearFit(**numbers["fit"]))
+
+
+def fit_effect_model(spark: SparkSession, folder: str) -> EffectModel:
+    """The least-squares model of the training rows, ready to score associations as they are delivered."""
+    prepared = prepare(spark, folder)
+    rows = regression_rows(spark, folder, prepared)
+    return EffectModel(prepared.dictionary, prepared.minmax, fit_linear(rows.filter(F.col("split") == "train")))
 
-    Texts that the dictionaries don't hold get their reserved code.  A row without one of the
-    other numbers can't be scored and gets NULL.
-    """
+
+def predict_missing_effects(rows: DataFrame, model: EffectModel) -> DataFrame:
+    """association_id and predicted effect of every association reported without one."""
     effect = F.col(REGRESSION_TARGET)
-    without = rows.where(effect.isNull() | F.isnan(effect)).select(KEY, *FEATURE_ORDER).dropDuplicates([KEY])
-    coded = encode(without, prepared.dictionary, CATEGORICAL_FIELDS, reserve_unseen=True)
-    scaled = prepared.minmax.transform(assemble(coded, drop_invalid=False))
-    x = F.array(*[F.col("scaled").getItem(i) for i in REGRESSION_POSITIONS])
-    scored = scaled.select(KEY, x.alias("x")).withColumn("predicted", fit.predict())
-    return scored.select(KEY, F.when(~F.isnan("predicted"), F.col("predicted")).alias("predicted"))
+    without = rows.where(effect.isNull() | F.isnan(effect)).dropDuplicates([KEY])
+    return model.predict(without).select(KEY, "predicted")
 
 
 def missing_effect_prediction_job(spark: SparkSession, folder: str) -> DataFrame:
     """Effects predicted by least squares for the associations that were reported without one."""
-    prepared = prepare(spark, folder)
-    rows = regression_rows(spark, folder, prepared)
-    return predict_missing_effects(associations(spark, folder), prepared, fit_linear(rows.filter(F.col("split") == "train")))
+    return predict_missing_effects(associations(spark, folder), fit_effect_model(spark, folder))
 
 
 def fit_and_score_trees(rows: DataFrame, trees: int, max_depth: int | None = None) -> DataFrame:

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from assocflow.operators.features import principal_components, wide_covariance
 from assocflow.operators.joins import lookup_join
 from assocflow.operators.loci import thin
 from assocflow.plans.preparation import associations
+from assocflow.reporting import report
 from assocflow.schema import KEY
+from assocflow.workdir import cut_lineage
 
 LEAD_DISTANCE = 500_000
 #: The width of a 95% confidence interval in standard errors.
@@ -209,3 +214,55 @@ def ancestry_coverage(rows: DataFrame) -> DataFrame:
 def ancestry_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
     """Report how many participants of each ancestry the studies of a trait recruited."""
     return ancestry_coverage(associations(spark, folder))
+
+
+MAP_COMPONENTS = 11
+
+
+def study_genome_map(rows: DataFrame, k: int = MAP_COMPONENTS) -> DataFrame:
+    """Every study's number of associations and its place on ``k`` principal components of their regions.
+
+    A study is the vector of shares that its associations have in each region of the genome.  It
+    stays a short list of its own regions until a task multiplies it; the regions, of which a
+    genome has about a thousand, are the only thing that the driver holds.
+    """
+    located = rows.where("region IS NOT NULL").dropDuplicates([KEY]).groupBy("study_accession", "region").agg(F.count("*").alias("n"))
+    located = cut_lineage(located, "study-regions")
+    regions = [r["region"] for r in located.select("region").distinct().orderBy("region").collect()]
+    size = len(regions)
+    places = rows.sparkSession.createDataFrame(list(enumerate(regions)), "place int, region string")
+    of_study = F.sum("n").over(Window.partitionBy("study_accession"))
+    shares = lookup_join(located, places, ["region"], "inner").withColumn("associations", of_study)
+    share = (F.col("n") / F.col("associations")).alias("share")
+    studies = cut_lineage(
+        shares.select("study_accession", "associations", "place", share)
+        .groupBy("study_accession", "associations")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "share"))).alias("of")),
+        "study-vectors",
+    )
+
+    def dense(batch: pa.RecordBatch, size: int) -> np.ndarray:
+        lists, parts = batch.column(0), batch.column(0).flatten()
+        out = np.zeros((len(lists), size))
+        row = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+        out[row, parts.field("place").to_numpy()] = parts.field("share").to_numpy()
+        return out
+
+    cov = wide_covariance(studies.select("of"), size, dense)
+    model = principal_components(cov, min(k, size))
+    report(f"study map: shares of the total variance {[v / max(np.trace(cov), 1e-300) for v in model.eigenvalues]}")
+    weights = np.array(model.components).reshape(size, -1)
+    columns = []
+    for i in range(k):
+        if i >= min(k, size):
+            columns.append(F.lit(None).cast("double").alias(f"pc_{i + 1}"))
+            continue
+        v = F.lit(weights[:, i].tolist())
+        dot = F.aggregate("of", F.lit(0.0), lambda total, s: total + s["share"] * F.get(v, s["place"]))
+        columns.append(dot.alias(f"pc_{i + 1}"))
+    return studies.select("study_accession", "associations", *columns)
+
+
+def study_genome_map_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Place studies on components of where their associations lie, to find studies with alike signals."""
+    return study_genome_map(associations(spark, folder))

@@ -12,10 +12,12 @@ on local disk rather than in executor memory.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from assocflow.functions.missing import missing_flags
 from assocflow.operators.clean import complete, distinct_rows, select_fields
@@ -58,6 +60,11 @@ def _run(query) -> None:
         raise query.exception()
 
 
+def run_batches(writer: DataStreamWriter, checkpoint: str, write: Callable[[DataFrame, int], None]) -> None:
+    """Pass everything that has arrived to ``write``, batch by batch, from where the checkpoint stands."""
+    _run(writer.option("checkpointLocation", checkpoint).foreachBatch(write).trigger(availableNow=True).start())
+
+
 def run_missing_profile(spark: SparkSession, source: FeedSource, output: str) -> DataFrame:
     """Keep the raw missing-value profile current; returns the latest profile."""
     stream = source.read(spark)
@@ -135,21 +142,21 @@ def read_cleaned_table(spark: SparkSession, output: str) -> DataFrame:
     return distinct_rows(deltas, SELECTED_FIELDS, ROW_ID)
 
 
-def _associations(folder: str) -> FeedSource:
+def association_feed(folder: str) -> FeedSource:
     """The association table as a feed, whether it is one file or a folder of part files."""
     return FeedSource(f"{folder.rstrip('/')}/{{associations}}.parquet")
 
 
 def streaming_missing_profile_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The raw missing-value profile maintained by a restartable stream over the feed."""
-    return run_missing_profile(spark, _associations(folder), output or new_folder(spark, "stream-profile"))
+    return run_missing_profile(spark, association_feed(folder), output or new_folder(spark, "stream-profile"))
 
 
 def streaming_trait_share_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The cleaned trait-share report maintained by a restartable stream over the feed."""
-    return run_trait_share(spark, _associations(folder), output or new_folder(spark, "stream-share"))
+    return run_trait_share(spark, association_feed(folder), output or new_folder(spark, "stream-share"))
 
 
 def streaming_clean_ingest_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The cleaned table built incrementally by a restartable stream over the feed."""
-    return run_clean_ingest(spark, _associations(folder), output or new_folder(spark, "stream-clean"))
+    return run_clean_ingest(spark, association_feed(folder), output or new_folder(spark, "stream-clean"))

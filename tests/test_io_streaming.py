@@ -10,7 +10,9 @@ from assocflow.operators.clean import clean_associations
 from assocflow.operators.profile import missing_profile
 from assocflow.schema import ASSOCIATIONS_SCHEMA
 from assocflow.sources.csv_files import read_csv_folder, write_csv_folder
+from assocflow.plans.modelling import fit_effect_model
 from assocflow.streaming.feeds import FeedSource, run_clean_ingest, run_missing_profile, run_trait_share
+from assocflow.streaming.scoring import run_effect_scoring
 
 
 def test_csv_round_trip_keeps_awkward_values(spark):
@@ -75,3 +77,22 @@ def test_streams_survive_restart_and_match_batch(spark, landing):
     assert tuple(profile.first()) == tuple(missing_profile(raw).first())
     want = {r["disease_trait"]: r["count"] for r in clean_associations(raw).groupBy("disease_trait").count().collect()}
     assert {r["disease_trait"]: r["count"] for r in share.collect()} == want
+
+
+def test_effects_are_scored_once_across_restarts(spark, sf0001, landing):
+    raw, staging, folder = landing
+    out = tempfile.mkdtemp(prefix="stream-out-")
+    model = fit_effect_model(spark, sf0001)
+    model.save(out + "/model")
+    feed = FeedSource(folder + "/*", "*.parquet", files_per_batch=1)
+    _deliver(spark, staging, folder, [0, 1])
+    first = run_effect_scoring(spark, feed, out + "/model", out).count()
+    # One part is delivered a second time, under another name.
+    spark.read.parquet(os.path.join(staging, "_p=0")).coalesce(1).write.parquet(os.path.join(folder, "again"))
+    _deliver(spark, staging, folder, [2, 3, 4])
+    found = run_effect_scoring(spark, feed, out + "/model", out).collect()
+    want = {r["association_id"]: r for r in model.predict(raw.dropDuplicates(["association_id"])).collect()}
+    assert 0 < first < len(found) == len(want)
+    for row in found:
+        other = want[row["association_id"]]
+        assert row["actual"] == other["actual"] and row["predicted"] == pytest.approx(other["predicted"], abs=1e-9)
