@@ -11,6 +11,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +23,14 @@ from tokenizers import Tokenizer
 
 from assocflow.llm.ragged import WHITE_SPACE, Block, ByteHashes, mix, ranges, split_words, text_blocks
 from assocflow.llm.tables import documents, map_arrow
-from assocflow.workdir import new_folder
+from assocflow.workdir import cut_lineage, new_folder
 
 VOCABULARY = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 #: Distinct pieces whose ids a worker remembers before it starts afresh.
 REMEMBERED = 1_000_000
+#: Documents whose ids are read together when the files are indexed.
+ROWS_AT_ONCE = 256
 #: Text bytes that one task sorts, encodes and writes as one file.
 FILE_BYTES = 256 << 20
 ORC_OPTIONS = {
@@ -195,6 +198,20 @@ def _files(docs: DataFrame) -> int:
     return max(docs.sparkSession.sparkContext.defaultParallelism * 2, -(-size // FILE_BYTES))
 
 
+@contextmanager
+def _few_rows_at_once(spark: SparkSession) -> Iterator[None]:
+    """Read files and fill Arrow batches with fewer rows for a while, as each row holds a whole document's ids."""
+    names = "spark.sql.orc.columnarReaderBatchSize", "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = {name: spark.conf.get(name, None) for name in names}
+    try:
+        for name in names:
+            spark.conf.set(name, str(ROWS_AT_ONCE))
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 def read_token_index(spark: SparkSession, path: str) -> DataFrame:
     """doc_id, start, n_tokens and ids_crc32 of every document in the files under ``path``.
 
@@ -215,7 +232,8 @@ def read_token_index(spark: SparkSession, path: str) -> DataFrame:
             )
 
     files = spark.read.schema(schema).orc(path)
-    index = map_arrow(files, step, "doc_id long, part int, offset long, n_tokens long, ids_crc32 long")
+    with _few_rows_at_once(spark):
+        index = cut_lineage(map_arrow(files, step, "doc_id long, part int, offset long, n_tokens long, ids_crc32 long"), "token-index")
     # A row for each file: no more than there are tasks, whatever the number of documents.
     parts = files.groupBy("part").agg(F.max(F.col("offset") + F.size("ids")).alias("total")).orderBy("part").collect()
     totals = np.array([p.total for p in parts], dtype=np.int64)
