@@ -33,6 +33,7 @@ CROWD = 20_000
 #: Stands for a missing doc_id in comparisons.
 NO_ID = np.iinfo(np.int64).min
 SUFFIX = "suffix binary, doc_id long, position int, before binary"
+GRAM = "gram long, n long"
 MATCH = "doc_id long, start int, end int, other_id long, suffix binary, position int, before binary"
 WINDOW = "window long, context long, back int, smallest long, largest long"
 
@@ -73,10 +74,15 @@ def _binary(rows: np.ndarray) -> pa.Array:
     return data.cast(pa.binary())
 
 
+def _hashed_words(block: Block) -> tuple[np.ndarray, np.ndarray]:
+    """The hash and the row of every word of a block."""
+    starts, ends, row = split_words(block, WHITE_SPACE)
+    return ByteHashes(block, fold_case=True).of(starts, ends) if len(starts) else np.empty(0, np.uint64), row
+
+
 def _suffixes(block: Block, doc_id: pa.Array) -> pa.RecordBatch:
     """The kept suffixes of a block of texts, with the words before each."""
-    starts, ends, row = split_words(block, WHITE_SPACE)
-    words = ByteHashes(block, fold_case=True).of(starts, ends) if len(starts) else np.empty(0, np.uint64)
+    words, row = _hashed_words(block)
     at, gram = _selected(words, row)
     codes = (words % np.uint64(65535) + np.uint64(1)).astype(np.uint16)
     after = _around(codes, row, at, np.arange(GRAM_WORDS, GRAM_WORDS + REACH)) if len(at) else np.empty((0, REACH), np.uint16)
@@ -194,11 +200,28 @@ def _compare_windows(suffixes: pa.Table) -> pa.Table:
     )
 
 
-def _match_sorted(batches: Iterator[pa.RecordBatch], crowd: int) -> Iterator[pa.RecordBatch]:
+def _commonest_grams(docs: DataFrame, crowd: int, parts: int) -> np.ndarray:
+    """The ``parts`` commonest of the grams that begin more than ``crowd`` suffixes, by their hashes.
+
+    Any other gram begins less than one in ``parts`` of all suffixes, so a single task can read it.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in text_blocks(batch.column("text")):
+                gram, n = np.unique(_selected(*_hashed_words(block))[1], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(gram.view(np.int64)), pa.array(n.astype(np.int64))], ["gram", "n"])
+
+    counts = map_arrow(docs.select("text"), count, GRAM).groupBy("gram").agg(F.sum("n").alias("n"))
+    top = counts.where(F.col("n") > crowd).orderBy(F.desc("n"), "gram").limit(parts).collect()
+    return np.array([row["gram"] for row in top], np.int64).view(np.uint64)
+
+
+def _match_sorted(batches: Iterator[pa.RecordBatch], crowd: int, spread: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Compare the suffixes in one stretch of the sorted ones.
 
-    Suffixes whose first words may go on in another stretch, or are too common for one task, are
-    returned as they are, for the comparison across the cluster.
+    Suffixes that begin with one of the ``spread`` grams, which lie in several stretches, or with one
+    too common for one task, are returned as they are, for the comparison across the cluster.
     """
     kept = crowded = None
     schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int32()), ("end", pa.int32()), ("other_id", pa.int64()), ("suffix", pa.binary()), ("position", pa.int32()), ("before", pa.binary())])
@@ -208,29 +231,34 @@ def _match_sorted(batches: Iterator[pa.RecordBatch], crowd: int) -> Iterator[pa.
         columns = [table[f.name] if f.name in table.column_names else pa.nulls(n, f.type) for f in schema]
         yield from pa.table(columns, schema=schema).to_batches()
 
+    def compared(whole: pa.Table) -> Iterator[pa.RecordBatch]:
+        whole = whole.combine_chunks()
+        yield from out(_compare(whole, *_neighbours(whole["doc_id"].fill_null(NO_ID).to_numpy())))
+        yield from out(_compare_windows(whole))
+
     for batch in batches:
-        if not batch.num_rows:
-            continue
         here = pa.Table.from_batches([batch])
+        if here.num_rows and len(spread):
+            elsewhere = np.isin(_grams(here), spread)
+            yield from out(here.filter(pa.array(elsewhere)))
+            here = here.filter(pa.array(~elsewhere))
+        if not here.num_rows:
+            continue
         table = (here if kept is None else pa.concat_tables([kept, here])).combine_chunks()
         gram, kept = _grams(table), None
-        if crowded is None:
-            crowded = gram[0]
-        head = int(np.searchsorted(gram, crowded, "right"))
+        head = 0 if crowded is None else int(np.searchsorted(gram, crowded, "right"))
         yield from out(table.slice(0, head))
         if head == len(gram):
             continue
         last = int(np.searchsorted(gram, gram[-1]))
         if last > head:
-            whole = table.slice(head, last - head).combine_chunks()
-            yield from out(_compare(whole, *_neighbours(whole["doc_id"].fill_null(NO_ID).to_numpy())))
-            yield from out(_compare_windows(whole))
+            yield from compared(table.slice(head, last - head))
         kept = table.slice(last)
         if kept.num_rows > crowd:
             yield from out(kept)
             kept, crowded = None, gram[-1]
     if kept is not None:
-        yield from out(kept)
+        yield from compared(kept)
 
 
 def _match_crowded(suffixes: DataFrame) -> DataFrame:
@@ -285,11 +313,13 @@ def find_repeats(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
                 yield _suffixes(block, batch.column("doc_id").slice(block.first, block.rows))
 
     kept = map_arrow(docs.select("doc_id", "text"), suffixes, SUFFIX)
-    order = ["suffix", "doc_id", "position"]
-    # The document is part of the order, so that a passage of very many documents is spread too.
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    array = kept.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-    matches = cut_lineage(map_arrow(array, lambda batches: _match_sorted(batches, crowd), MATCH), "suffix-matches")
+    spread = _commonest_grams(docs, crowd, parts)
+    # Suffixes that begin alike meet in one task, but the commonest beginnings are spread by document.
+    gram = F.substring("suffix", 1, 8)
+    place = F.when(gram.isin([bytearray(int(g).to_bytes(8, "big")) for g in spread]), F.col("doc_id"))
+    array = kept.repartitionByRange(parts, gram, place).sortWithinPartitions("suffix", "doc_id", "position")
+    matches = cut_lineage(map_arrow(array, lambda batches: _match_sorted(batches, crowd, spread), MATCH), "suffix-matches")
     found = matches.where("start IS NOT NULL").select("doc_id", "start", "end", "other_id")
     found = found.union(_match_crowded(matches.where("start IS NULL").select("doc_id", "suffix", "position", "before")))
     in_order = Window.partitionBy("doc_id").orderBy("start", "end")
