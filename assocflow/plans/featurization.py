@@ -14,17 +14,8 @@ from assocflow.operators import profile
 from assocflow.operators.clean import select_fields
 from assocflow.operators.diagnostics import pairwise_density, pairwise_quantile_density
 from assocflow.operators.dictionary import encode, fit_dictionaries
-from assocflow.operators.features import (
-    MinMaxModel,
-    PCAModel,
-    assemble,
-    explained_variance,
-    fit_minmax,
-    fit_pca,
-    load_json,
-    save_json,
-    vector_to_columns,
-)
+from assocflow.operators.feature_chain import FeatureChain, FeatureChainModel
+from assocflow.operators.features import explained_variance, vector_to_columns
 from assocflow.operators.split import split_column
 from assocflow.plans.cleaning import CLEANED_ROWS_SQL
 from assocflow.plans.preparation import Prepared, cleaned, features_and_label, prepare
@@ -35,7 +26,6 @@ from assocflow.sources.tables import read_table
 from assocflow.workdir import cut_lineage, new_folder
 
 
-
 def _dictionary_sql(source: str) -> str:
     parts = " UNION ALL ".join(
         f"SELECT '{f}' AS field, {f} AS value FROM {source} WHERE {f} IS NOT NULL" for f in CATEGORICAL_FIELDS
@@ -219,48 +209,12 @@ def pairwise_quantile_density_job(spark: SparkSession, folder: str) -> DataFrame
     return pairwise_quantile_density(cut_lineage(cleaned(spark, folder), "cleaned"), NUMERIC_FIELDS, LABEL, 10)
 
 
-class FeatureChain:
-    """Dictionaries, min-max bounds and components fitted on training rows, saved for reuse."""
-
-    def __init__(self, dictionary: DataFrame, minmax: MinMaxModel, pca: PCAModel):
-        self.dictionary = dictionary
-        self.minmax = minmax
-        self.pca = pca
-
-    @classmethod
-    def fit(cls, rows: DataFrame) -> "FeatureChain":
-        dictionary = fit_dictionaries(rows, CATEGORICAL_FIELDS)
-        vectors = cut_lineage(assemble(encode(rows, dictionary, CATEGORICAL_FIELDS, reserve_unseen=True)))
-        minmax = fit_minmax(vectors, "features", 11)
-        pca = fit_pca(minmax.transform(vectors, "features", "scaled"), "scaled", 11, 11)
-        return cls(dictionary, minmax, pca)
-
-    def transform(self, rows: DataFrame) -> DataFrame:
-        coded = encode(rows, self.dictionary, CATEGORICAL_FIELDS, reserve_unseen=True)
-        scaled = self.minmax.transform(assemble(coded), "features", "scaled")
-        return scaled.select("*", *self.pca.projection("scaled"))
-
-    def save(self, path: str) -> None:
-        spark = self.dictionary.sparkSession
-        self.dictionary.write.mode("errorifexists").parquet(f"{path}/dictionary")
-        save_json(spark, f"{path}/stages", {"minmax": self.minmax.to_json(), "pca": self.pca.to_json()})
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "FeatureChain":
-        doc = load_json(spark, f"{path}/stages")
-        return cls(
-            spark.read.parquet(f"{path}/dictionary"),
-            MinMaxModel(**doc["minmax"]),
-            PCAModel(**doc["pca"]),
-        )
-
-
 def fitted_feature_chain_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Fit the feature chain on training rows, save it, reload it and apply it to every cleaned row."""
     rows = cut_lineage(cleaned(spark, folder).withColumn("split", split_column()))
     target = output or new_folder(spark, "feature-chain")
-    FeatureChain.fit(rows.filter(F.col("split") == "train")).save(target)
-    chain = FeatureChain.load(spark, target)
+    FeatureChain().fit(rows.filter(F.col("split") == "train")).save(target)
+    chain = FeatureChainModel.read().session(spark).load(target)
     return chain.transform(rows).select(ROW_ID, "split", *[f"pc_{i}" for i in range(1, 12)])
 
 
