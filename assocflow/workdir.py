@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,10 +53,36 @@ def cut_lineage(df: DataFrame, purpose: str = "stage") -> DataFrame:
     """
     spark = df.sparkSession
     path = new_folder(spark, purpose)
+    for tables in _COLLECTED[-1:]:
+        tables.append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)
 
 
+_COLLECTED: list[list[str]] = []
+
+
+@contextmanager
+def collected_tables() -> Iterator[list[str]]:
+    """The folders of the stage tables that ``cut_lineage`` writes within the block, in order.
+
+    Once a later table holds what is still needed, ``remove_tables`` frees the others.
+    """
+    _COLLECTED.append([])
+    try:
+        yield _COLLECTED[-1]
+    finally:
+        _COLLECTED.pop()
+
+
+def remove_tables(spark: SparkSession, folders: list[str]) -> None:
+    """Delete stage tables of this run, as listed by ``collected_tables``."""
+    jvm, settings = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    for folder in folders:
+        path = jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(settings).delete(path, True)
+
+
 def store(df: DataFrame, purpose: str, path: str | None = None) -> DataFrame:
     """Write ``df`` as parquet (to ``path`` or a new shared folder) and return the re-read table."""
     spark = df.sparkSession

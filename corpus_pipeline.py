@@ -16,7 +16,7 @@ from assocflow.llm.near_duplicates import link_near_duplicates
 from assocflow.llm.row_keys import free_name, with_row_keys
 from assocflow.llm.token_files import tokenize_documents
 from assocflow.sources.tables import read_table
-from assocflow.workdir import cut_lineage
+from assocflow.workdir import collected_tables, cut_lineage, remove_tables
 
 
 def _keyed(docs: DataFrame) -> tuple[DataFrame, DataFrame, str]:
@@ -84,8 +84,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table of ``folder``."""
-    docs = read_table(spark, folder, "documents")
+    """Apply all stages to the ``documents`` table of ``folder``.
+
+    Once a stage's documents are stored, the tables that led to them are deleted.
+    """
+    docs, before = read_table(spark, folder, "documents"), []
     for name, stage in STAGES[:-1]:
-        docs = cut_lineage(stage(spark, docs, folder), name.replace(" ", "-"))
+        with collected_tables() as written:
+            docs = cut_lineage(stage(spark, docs, folder), name.replace(" ", "-"))
+        remove_tables(spark, before + written[:-1])
+        before = written[-1:]
     return STAGES[-1][1](spark, docs, folder)
