@@ -1,9 +1,12 @@
 """Pipeline stages on documents whose identifiers are missing, shared or repeated."""
 
+import os
 from collections import Counter
 
 import corpus_pipeline
 from assocflow.llm.row_keys import with_row_keys
+from assocflow.sources.tables import read_table
+from assocflow.workdir import shared_root
 
 SCHEMA = "doc_id long, text string, lang string, source string"
 
@@ -67,3 +70,18 @@ def test_stages_on_an_empty_table(spark, sf0001):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, sf0001)
     assert docs.count() == 0
+
+
+def test_whole_run_equals_its_stages_and_leaves_only_what_it_needs(spark, sf0001):
+    folder = shared_root(spark).removeprefix("file:") + "/assocflow"
+    before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
+    found = corpus_pipeline.run(spark, sf0001)
+    left = {name.rsplit("-", 1)[0] for name in set(os.listdir(folder)) - before}
+    assert "source-mix" in left and "token-files" in left
+    assert not left & {"language", "near-duplicates", "decontamination", "rejected", "mix-ranking", "mix-picks"}
+    docs = read_table(spark, sf0001, "documents")
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, sf0001)
+    columns = ["doc_id", "start", "n_tokens", "ids_crc32"]
+    rows = sorted(found.select(columns).collect())
+    assert rows == sorted(docs.select(columns).collect()) and rows
