@@ -9,8 +9,9 @@ partition, and shifted by the sizes of the partitions before them.  Only that pe
 size table (one row per partition and field) is small enough to broadcast.
 
 Encoding joins the dictionary back.  Small dictionaries are broadcast.  A large one is split by
-frequency: values held by at least ``total / limit`` rows (at most ``limit`` of them, so the
-broadcast is bounded) are broadcast, and the remaining rare values go through a shuffle join in
+frequency: values held by at least ``total / limit`` rows for every started 256 bytes of their
+length (so all of them together stay within ``limit`` such units) are broadcast, and the remaining
+rare values go through a shuffle join in
 which no key is hot; rows carrying a hot value are given a unique, never-matching key so they
 spread evenly instead of piling onto one reducer.
 """
@@ -22,7 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from assocflow.operators.joins import BROADCAST_ROW_LIMIT
+from assocflow.operators.joins import BROADCAST_LIMIT, units
 from assocflow.workdir import cut_lineage
 
 
@@ -39,7 +40,7 @@ def value_counts(df: DataFrame, fields: list[str]) -> DataFrame:
     )
 
 
-def rank_codes(counts: DataFrame, small: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def rank_codes(counts: DataFrame, small: int = BROADCAST_LIMIT) -> DataFrame:
     """Add ``code`` to a (field, value, count) table: the 0-based frequency rank within the field.
 
     Up to ``small`` entries in all, one sorted window per field is cheapest; beyond that the
@@ -91,7 +92,7 @@ def _range_ranked(counts: DataFrame) -> DataFrame:
     return cut_lineage(ranked, "dictionary")
 
 
-def fit_dictionaries(df: DataFrame, fields: list[str], small: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def fit_dictionaries(df: DataFrame, fields: list[str], small: int = BROADCAST_LIMIT) -> DataFrame:
     """(field, value, count, code) for every field: all dictionaries fitted in one pass."""
     return rank_codes(value_counts(df, fields), small)
 
@@ -99,13 +100,15 @@ def fit_dictionaries(df: DataFrame, fields: list[str], small: int = BROADCAST_RO
 @dataclass
 class DictionarySizes:
     entries: dict[str, int]
+    units: dict[str, int]
     rows: dict[str, int]
 
 
 def dictionary_sizes(dictionary: DataFrame) -> DictionarySizes:
-    """Entries and covered rows per field (one small row per field reaches the driver)."""
-    stats = dictionary.groupBy("field").agg(F.count(F.lit(1)).alias("n"), F.sum("count").alias("rows")).collect()
-    return DictionarySizes({r["field"]: r["n"] for r in stats}, {r["field"]: r["rows"] for r in stats})
+    """Entries, their size and covered rows per field (one small row per field reaches the driver)."""
+    sizes = F.count(F.lit(1)).alias("entries"), F.sum(units(F.col("value"))).alias("units"), F.sum("count").alias("rows")
+    stats = dictionary.groupBy("field").agg(*sizes).collect()
+    return DictionarySizes(*({r["field"]: r[name] for r in stats} for name in ("entries", "units", "rows")))
 
 
 def encode(
@@ -115,7 +118,7 @@ def encode(
     *,
     suffix: str = "_index",
     reserve_unseen: bool = False,
-    limit: int = BROADCAST_ROW_LIMIT,
+    limit: int = BROADCAST_LIMIT,
 ) -> DataFrame:
     """Add ``<field><suffix>`` codes to ``df``.
 
@@ -125,10 +128,10 @@ def encode(
     sizes = dictionary_sizes(dictionary)
     out = df
     small, budget = [], limit
-    for f in sorted(fields, key=lambda name: sizes.entries.get(name, 0)):
-        if sizes.entries.get(f, 0) <= budget:
+    for f in sorted(fields, key=lambda name: sizes.units.get(name, 0)):
+        if sizes.units.get(f, 0) <= budget:
             small.append(f)
-            budget -= sizes.entries.get(f, 0)
+            budget -= sizes.units.get(f, 0)
     if small:
         # One broadcast of the small dictionaries, keyed by (field, value) and shared by every
         # field's lookup: the identical build side is exchanged once and reused.
@@ -149,7 +152,7 @@ def encode(
                 .drop("_f", "_v")
             )
         else:
-            threshold = max(1, -(-sizes.rows[f] // limit))
+            threshold = max(1, -(-sizes.rows[f] // limit)) * units(F.col("value"))
             hot = F.broadcast(
                 entries.filter(F.col("count") >= threshold).select(
                     F.col("value").alias("_hv"), F.col("code").alias("_hot")

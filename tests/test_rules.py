@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from assocflow.functions.hashing import unit_hash
 from assocflow.operators import metrics
 from assocflow.operators.dictionary import encode, fit_dictionaries
+from assocflow.operators.joins import checked_broadcast
 from assocflow.operators.clean import clean_associations
 from assocflow.functions.missing import missing_flags
 
@@ -131,3 +132,19 @@ def test_cleaning_job_reports_counts_and_profiles(spark, sf0001, caplog):
     assert f"raw {counts['raw_rows']}, complete {counts['complete_rows']}, distinct {counts['distinct_rows']}" in text
     assert f"missing before {before}" in text and f"after {after}" in text
     assert rows.count() == counts["distinct_rows"]
+
+
+def test_long_texts_count_as_many_rows_of_a_broadcast(spark):
+    short = spark.createDataFrame([(i, "x", None) for i in range(9)], "k long, name string, tags array<string>")
+    long = short.withColumn("name", F.repeat("name", 5000))
+    assert [checked_broadcast(side, 10)[1] for side in (short, long, short.limit(0))] == [True, False, True]
+
+
+def test_codes_of_long_values_do_not_depend_on_the_join(spark):
+    # Made-up values: a frequent long one, a frequent short one and rare ones of both kinds.
+    values = ["long" * 400] * 30 + ["s"] * 40 + [f"{'rare' * 300}{i % 10}" for i in range(20)] + [f"r{i}" for i in range(10)] + [None]
+    rows = spark.createDataFrame(list(enumerate(values)), "row_id long, f string")
+    dictionary = fit_dictionaries(rows, ["f"])
+    plain, split = ({r["row_id"]: r["f_index"] for r in encode(rows, dictionary, ["f"], limit=n).collect()} for n in (1_000_000, 12))
+    assert plain == split and len(plain) == len(values)
+    assert plain[0] == 1.0 and plain[30] == 0.0 and plain[100] is None
