@@ -3,10 +3,12 @@
 import os
 
 import pytest
+from pyspark.sql import types as T
 
 from assocflow.plans import exchange, featurization
 from assocflow.plans.preparation import prepare
 from assocflow.schema import SELECTED_FIELDS
+from assocflow.sources.csv_files import FILE_ROWS, read_csv_folder, write_csv_folder
 
 
 def _same_rows(got, want):
@@ -71,3 +73,11 @@ def test_export_without_a_needed_header_is_refused(spark, tmp_path):
     (tmp_path / "export.csv").write_text(EXPORT.replace("Disease/Trait", "Trait"))
     with pytest.raises(ValueError, match="disease/trait"):
         exchange.clean_export_file(spark, str(tmp_path / "export.csv"))
+
+
+def test_written_files_are_bounded(spark, tmp_path):
+    """However many rows a partition holds, a task that reads whole files gets few of them."""
+    path = str(tmp_path / "rows")
+    write_csv_folder(spark.range(2 * FILE_ROWS + 1).coalesce(1), path)
+    assert len([name for name in os.listdir(path) if name.endswith(".csv")]) == 3
+    assert read_csv_folder(spark, path, T.StructType([T.StructField("id", T.LongType())]), multi_line=True).rows_read == 2 * FILE_ROWS + 1
