@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from assocflow.operators import conv1d
 from assocflow.operators.svc import fit_one_vs_rest_svc
 from assocflow.operators.svr import fit_linear_svr
+from assocflow.plans import modelling
 
 
 def _svr_objective(x, y, b, w, c=1.0, eps=0.1):
@@ -104,3 +105,14 @@ def test_conv1d_training_lowers_loss(spark):
     preds = df.select("y", model.predict("x").alias("p")).toPandas()
     assert np.isfinite(preds["p"]).all()
     assert ((preds["p"] - preds["y"]) ** 2).mean() < np.var(y)
+
+
+def test_clustering_keeps_the_vectors_alone(spark, monkeypatch):
+    """Every round reads the stored rows, so texts and ids that it does not use are not stored."""
+    seen = []
+    fit = modelling.KMeans.fit
+    monkeypatch.setattr(modelling.KMeans, "fit", lambda self, data: seen.append(data.columns) or fit(self, data))
+    rows = spark.createDataFrame([(i, [float(i % 3), 1.0], "trait") for i in range(30)], "row_id long, features array<double>, label string")
+    model = modelling.fit_kmeans(rows)
+    assert seen == [["vec"]]
+    assert sorted(round(float(c[0])) for c in model.clusterCenters()) == [0, 1, 2]
