@@ -1,10 +1,11 @@
 """Model fitting on small made-up tables with planted structure."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from assocflow.operators import conv1d
+from assocflow.operators import conv1d, svc
 from assocflow.operators.svc import fit_one_vs_rest_svc
 from assocflow.operators.svr import fit_linear_svr
 from assocflow.plans import modelling
@@ -67,6 +68,31 @@ def test_one_vs_rest_svc_single_class(spark):
     assert {r["p"] for r in df.select(model.predict_index("x").alias("p")).collect()} == {0}
 
 
+def test_svc_pass_over_some_classes_equals_plain_sums():
+    """Several blocks of rows and classes; slopes are only measured when asked for."""
+    rng = np.random.default_rng(3)
+    x, y, mu = rng.uniform(size=(2500, 2)), rng.integers(0, 150, 2500), 0.5
+    going = np.flatnonzero(np.arange(150) % 4)
+    w = rng.normal(scale=0.5, size=(len(going), 3)) - [0, 0, 1]
+    place = np.full(150, len(going))
+    place[going] = np.arange(len(going))
+    batch = pa.RecordBatch.from_arrays([pa.array(list(x)), pa.array(y, pa.int32())], ["x", "y"])
+    short, whole = (
+        next(svc._partial_sums(w, mu, place, slopes)(iter([batch])))["part"][0].values.to_numpy().reshape(len(going), -1)
+        for slopes in (False, True)
+    )
+    x1 = np.c_[x, np.ones(len(x))]
+    for k, weights, found in zip(going, w, whole):
+        sign = np.where(y == k, 1.0, -1.0)
+        gap = np.maximum(1 - sign * (x1 @ weights), 0)
+        near = (gap > 0) & (gap < mu)
+        slope = -(sign * np.minimum(gap / mu, 1)) @ x1
+        curvature = (x1[near].T @ x1[near] / mu)[np.triu_indices(3)]
+        want = [gap.sum(), np.where(near, gap**2 / (2 * mu), np.maximum(gap - mu / 2, 0)).sum(), *slope, *curvature]
+        assert found == pytest.approx(want, rel=1e-9, abs=1e-9)
+    assert short == pytest.approx(whole[:, :2])
+
+
 def test_conv1d_gradient_matches_finite_differences():
     rng = np.random.default_rng(4)
     x = rng.uniform(size=(6, 9))
