@@ -96,6 +96,25 @@ def test_encode_large_dictionary_path_matches_broadcast_path(spark):
     assert all(reserved[k] == (v if v is not None else 701.0) for k, v in small.items())
 
 
+def test_texts_that_have_their_code_are_not_shuffled(spark):
+    # Made-up rows: three fields with too many values for a broadcast, and one with few, which comes last.
+    rows = spark.range(900).select("id", *[F.concat(F.lit(f), F.col("id") % n).alias(f) for f, n in (("f", 900), ("g", 800), ("h", 700), ("i", 3))])
+    dictionary = fit_dictionaries(rows, ["f", "g", "h", "i"])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        codes = encode(rows, dictionary, ["f", "g", "h", "i"], limit=10).select("id", "f_index", "g_index", "h_index", "i_index")
+        plan = codes._jdf.queryExecution().optimizedPlan().toString()
+        joins = [line for line in plan.splitlines() if "Project" in line and "_k#" in line and "_cold#" in line and " id#" in line.replace("[", " ")]
+        texts = [sum(f" {f}#" in line.replace("[", " ") for f in "fghi") for line in joins]
+        # The text that is looked up, and those that still await their code.
+        assert sorted(texts) == [1, 2, 3], plan
+        got = {r["id"]: tuple(r)[1:] for r in codes.collect()}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    plain = encode(rows, dictionary, ["f", "g", "h", "i"]).select("id", "f_index", "g_index", "h_index", "i_index")
+    assert got == {r["id"]: tuple(r)[1:] for r in plain.collect()}
+
+
 def test_cleaning_keeps_smallest_id_and_nan_groups(spark):
     schema = (
         "association_id long, initial_sample_size string, snps string, p_value double, pvalue_mlog double, "
