@@ -116,6 +116,35 @@ def test_conv1d_gradient_matches_finite_differences():
             assert grads[key].ravel()[idx] == pytest.approx((up - down) / 2e-6, rel=1e-3, abs=1e-7)
 
 
+def test_conv1d_steps_equal_adam_on_each_parameter():
+    rng = np.random.default_rng(5)
+    shapes = conv1d.parameter_shapes(9)
+    p = conv1d.init_params(9, 0, 0.3)
+    row = conv1d._flatten(p, list(shapes))
+    state = conv1d.AdamState(np.zeros_like(row), np.zeros_like(row))
+    m, v = ({k: np.zeros(shape) for k, shape in shapes.items()} for _ in range(2))
+    for t in range(1, 4):
+        g = {k: rng.normal(size=shape) for k, shape in shapes.items()}
+        conv1d.adam_step(row, conv1d._flatten(g, list(shapes)), state)
+        for k in p:
+            m[k], v[k] = 0.9 * m[k] + 0.1 * g[k], 0.999 * v[k] + 0.001 * g[k] ** 2
+            p[k] = p[k] - 1e-3 * m[k] / (1 - 0.9**t) / (np.sqrt(v[k] / (1 - 0.999**t)) + 1e-7)
+    assert row == pytest.approx(conv1d._flatten(p, list(shapes)))
+
+
+def test_conv1d_outputs_hold_few_rows_at_a_time():
+    import tracemalloc
+
+    x = np.random.default_rng(6).uniform(size=(5000, 9))
+    p = conv1d.init_params(9, 0, 0.3)
+    tracemalloc.start()
+    found = conv1d.outputs(p, x)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == pytest.approx(conv1d.forward(p, x)[0])
+    assert peak < 3_000_000  # the layers of all rows take over 10 MB
+
+
 def test_conv1d_training_lowers_loss(spark):
     rng = np.random.default_rng(5)
     x = rng.uniform(size=(3000, 9))
