@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from assocflow.llm.decontamination import find_contamination
 from assocflow.llm.language import identify_languages, train_languages
-from assocflow.llm.mixing import mix_sources
+from assocflow.llm.mixing import document_sizes, plan_mix, word_counter
 from assocflow.llm.near_duplicates import link_near_duplicates
 from assocflow.llm.row_keys import free_name, with_row_keys
 from assocflow.llm.token_files import tokenize_documents
@@ -63,10 +63,12 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that each source gets its share of the words."""
     keyed, own, key = _keyed(docs)
-    times = free_name(keyed, "times")
-    each = F.sequence(F.lit(1), F.col("copies").cast("int")).alias(times)
-    copies = mix_sources(own).where("copies > 0").select(F.col("doc_id").alias(key), each)
-    return keyed.join(copies, key).withColumn(times, F.explode(times)).drop(key, times)
+    plan = plan_mix(document_sizes(own))
+    size, rule = free_name(keyed, "size"), free_name(keyed, "rule")
+    counted = keyed.withColumn(size, word_counter(spark)(F.col("text")))
+    copies = plan.copies(F.col(rule), F.col(key), F.col(size), F.lit(1)).cast("int")
+    times = F.explode(F.array_repeat(F.lit(0), copies))
+    return plan.join(counted, F.col("source"), rule).withColumn(rule, times).drop(key, size, rule)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

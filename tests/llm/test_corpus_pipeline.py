@@ -4,6 +4,7 @@ import os
 from collections import Counter
 
 import corpus_pipeline
+from assocflow.llm.mixing import mix_sources
 from assocflow.llm.row_keys import with_row_keys
 from assocflow.sources.tables import read_table
 from assocflow.workdir import shared_root
@@ -85,3 +86,17 @@ def test_whole_run_equals_its_stages_and_leaves_only_what_it_needs(spark, sf0001
     columns = ["doc_id", "start", "n_tokens", "ids_crc32"]
     rows = sorted(found.select(columns).collect())
     assert rows == sorted(docs.select(columns).collect()) and rows
+
+
+def test_mixing_leaves_texts_where_they_lie(spark):
+    """Copies are told from a few numbers for each source, so no whole text is shuffled, however many documents there are."""
+    docs = spark.createDataFrame([(i, _text(i, 5 + i % 9), "en", "abc"[i % 3]) for i in range(90)], SCHEMA)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        mixed = corpus_pipeline.mix(spark, docs, "")
+        plan = mixed._jdf.queryExecution().executedPlan().toString()
+        found = Counter(r["doc_id"] for r in mixed.collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastExchange" in plan and "hashpartitioning" not in plan
+    assert found == {r["doc_id"]: r["copies"] for r in mix_sources(docs).collect() if r["copies"]}
